@@ -230,3 +230,115 @@ def publish_mart_views(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+# ---------------------------------------------------------------- SQL checks
+
+def _dups(table: str, keys: str) -> str:
+    return (f"(SELECT count(*) FROM (SELECT {keys} FROM (SELECT DISTINCT * FROM {table}) "
+            f"GROUP BY {keys} HAVING count(*) > 1))")
+
+
+def _cnt(table: str, cond: str) -> str:
+    return f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {cond})"
+
+
+def _orph(table: str, fk: str, parent: str) -> str:
+    return (f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) t "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = t.{fk}))")
+
+
+def _rep(table: str) -> str:
+    return (f"((SELECT count(*) FROM {table}) - "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})))")
+
+
+_AUDIT_RULES = [
+    ("company", "repeated_rows", _rep("company")),
+    ("company", "primary_key", _dups("company", "id")),
+    ("crawl_log", "repeated_rows", _rep("crawl_log")),
+    ("crawl_log", "primary_key", _dups("crawl_log", "id")),
+    ("job_posting", "repeated_rows", _rep("job_posting")),
+    ("job_posting", "primary_key", _dups("job_posting", "id")),
+    ("job_skill", "repeated_rows", _rep("job_skill")),
+    ("job_skill", "primary_key", _dups("job_skill", "id")),
+    ("company", "unique_name", _dups("company", "company_name")),
+    ("company", "enum_company_size",
+     _cnt("company", "company_size NOT IN ('대기업', '중견기업', '외국계', '스타트업')")),
+    ("company", "length_company_name", _cnt("company", "length(company_name) > 120")),
+    ("crawl_log", "enum_status", _cnt("crawl_log", "status NOT IN ('success', 'partial', 'failed')")),
+    ("crawl_log", "length_source_url", _cnt("crawl_log", "length(source_url) > 255")),
+    ("job_posting", "unique_url", _dups("job_posting", "url")),
+    ("job_posting", "enum_position_category", _cnt(
+        "job_posting", "position_category NOT IN ('데이터분석가', '데이터사이언티스트', "
+        "'DE/ML엔지니어', '기획/전략', '리서치/컨설팅', '기타')")),
+    ("job_posting", "enum_employment_type", _cnt(
+        "job_posting", "employment_type NOT IN ('인턴', '신입', '정규직', '계약직', '경력')")),
+    ("job_posting", "fk_company_id", _orph("job_posting", "company_id", "company")),
+    ("job_posting", "fk_crawl_log_id", _orph("job_posting", "crawl_log_id", "crawl_log")),
+    *[("job_posting", f"length_{c}", _cnt("job_posting", f"length({c}) > {n}"))
+      for c, n in [("position", 200), ("city", 30), ("location", 255), ("duration", 100),
+                   ("salary", 100), ("url", 512)]],
+    ("job_skill", "unique_posting_skill", _dups("job_skill", "posting_id, skill_name")),
+    ("job_skill", "fk_posting_id", _orph("job_skill", "posting_id", "job_posting")),
+    ("job_skill", "length_skill_name", _cnt("job_skill", "length(skill_name) > 60")),
+]
+
+CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, CAST({q} AS BIGINT) AS violations"
+    for t, r, q in _AUDIT_RULES)
+
+CASCADE_DELETE_SQL = """
+WITH runs AS (SELECT id FROM crawl_log WHERE status = 'failed'),
+c AS (SELECT DISTINCT * FROM company), l AS (SELECT DISTINCT * FROM crawl_log),
+p AS (SELECT DISTINCT * FROM job_posting), s AS (SELECT DISTINCT * FROM job_skill),
+gone AS (SELECT id FROM p WHERE company_id = 1 OR crawl_log_id IN (SELECT id FROM runs)),
+kept AS (
+  SELECT 'company' AS table_name, count(*) FILTER (WHERE id <> 1) AS remaining_rows,
+         count(*) AS total FROM c
+  UNION ALL SELECT 'crawl_log', count(*) FILTER (WHERE id NOT IN (SELECT id FROM runs)),
+         count(*) FROM l
+  UNION ALL SELECT 'job_posting', count(*) FILTER (WHERE id NOT IN (SELECT id FROM gone)),
+         count(*) FROM p
+  UNION ALL SELECT 'job_skill', count(*) FILTER (WHERE posting_id NOT IN (SELECT id FROM gone)),
+         count(*) FROM s
+)
+SELECT table_name, CAST(total - remaining_rows AS BIGINT) AS removed_rows,
+       CAST(remaining_rows AS BIGINT) AS remaining_rows
+FROM kept
+"""
+
+RELATIONAL_SNAPSHOT_SQL = """
+SELECT DISTINCT id, company_id, crawl_log_id, position, position_category, employment_type,
+       city, location, duration, salary, skill_count, url, created_at
+FROM job_posting
+"""
+
+_WS = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+INCREMENTAL_RUN_LOAD_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM posting_export WHERE run_id NOT IN (SELECT id FROM crawl_log)),
+g AS (
+  SELECT run_id, min(exported_at) AS crawled_at, count(*) AS n,
+         bool_or(coalesce(regexp_replace(company_size, '^{_WS}+|{_WS}+$', '', 'g'), '') = '')
+           AS partial
+  FROM r GROUP BY run_id
+)
+SELECT run_id AS id, crawled_at, 'https://jobs.example.com/data' AS source_url,
+       CAST((n + 19) // 20 AS INTEGER) AS total_pages, CAST(n AS INTEGER) AS total_rows,
+       CASE WHEN n = 0 THEN 'failed' WHEN partial THEN 'partial' ELSE 'success' END AS status,
+       CAST(NULL AS VARCHAR) AS note
+FROM g ORDER BY id
+"""
+
+EXPORT_POSTINGS_CSV_SQL = """
+SELECT run_id, coalesce(company, '') AS company, coalesce(position, '') AS position,
+       coalesce(employment_type, '') AS employment_type, coalesce(location, '') AS location,
+       coalesce(city, '') AS city, coalesce(duration, '') AS duration,
+       coalesce(salary, '') AS salary, coalesce(skills, '') AS skills,
+       coalesce(CAST(skill_count AS VARCHAR), '') AS skill_count,
+       coalesce(company_size, '') AS company_size,
+       coalesce(position_category, '') AS position_category, coalesce(url, '') AS url
+FROM posting_export
+"""
