@@ -23,10 +23,10 @@ def read_posting_csv(spark: SparkSession, root: str) -> DataFrame:
     return exports.read_postings(Tables(spark, root).posting_export)
 
 
-def rejected_postings(spark: SparkSession, root: str) -> DataFrame:
+def export_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Export rows set aside by validation, each with the first rule it fails."""
     _, rejected = exports.validate_exports(_cleaned(spark, root))
-    return rejected
+    return rejected.select(*exports.CLEAN_COLUMNS, "failed_rule")
 
 
 def latest_posting_values(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +147,22 @@ _VALID = """url LIKE 'http%'
   AND (position_category IS NULL OR position_category IN
        ('데이터분석가', '데이터사이언티스트', 'DE/ML엔지니어', '기획/전략', '리서치/컨설팅', '기타'))"""
 
+EXPORT_REJECTIONS_SQL = f"""
+WITH {CLEANED_CTE},
+r AS (SELECT DISTINCT run_id, company, position, employment_type, location, city, duration,
+             salary, skills, skill_count, company_size, position_category, url FROM cleaned)
+SELECT *, CASE
+  WHEN url IS NULL OR url NOT LIKE 'http%' THEN 'url_not_http'
+  WHEN employment_type NOT IN ('인턴', '신입', '정규직', '계약직', '경력') THEN 'employment_type_domain'
+  WHEN city NOT IN ('서울', '경기', '인천', '부산', '대전', '대구', '광주', '제주', '원격', '기타')
+    THEN 'city_domain'
+  WHEN company_size NOT IN ('대기업', '중견기업', '외국계', '스타트업') THEN 'company_size_domain'
+  WHEN position_category NOT IN ('데이터분석가', '데이터사이언티스트', 'DE/ML엔지니어', '기획/전략',
+                                 '리서치/컨설팅', '기타') THEN 'position_category_domain'
+  END AS failed_rule
+FROM r WHERE NOT ({_VALID.replace("url LIKE", "coalesce(url, '') LIKE")})
+"""
+
 READ_POSTING_CSV_SQL = f"""
 WITH {CLEANED_CTE}
 SELECT DISTINCT run_id, company, position, employment_type, location, city, duration, salary,

@@ -9,6 +9,7 @@ from hirelake.plans import classify, exports
 
 CASES = [
     (exports.read_posting_csv, exports.READ_POSTING_CSV_SQL),
+    (exports.export_rejections, exports.EXPORT_REJECTIONS_SQL),
     (exports.latest_posting_values, exports.LATEST_POSTING_VALUES_SQL),
     (exports.company_dimension, exports.COMPANY_DIMENSION_SQL),
     (exports.skill_bridge, exports.SKILL_BRIDGE_SQL),
@@ -34,8 +35,10 @@ CASES = [
 ]
 
 
-# sf0.01 holds no export row whose stored classes disagree with the rules.
-LEGITIMATELY_EMPTY = {("reclassify_export", "sf0.01")}
+# sf0.01 holds no export row whose stored classes disagree with the rules, and no table
+# holds an export row failing validation; test_validation_sets_rows_aside covers that.
+LEGITIMATELY_EMPTY = {("reclassify_export", "sf0.01"), ("export_rejections", "sf0.01"),
+                      ("export_rejections", "odd")}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -46,3 +49,33 @@ def test_matches_sql(spark, duck, scale, job, sql):
     if (job.__name__, scale) not in LEGITIMATELY_EMPTY:
         assert len(rows) > 0
     assert_same_rows(df, cols, rows)
+
+
+def test_validation_sets_rows_aside(spark):
+    from hirelake.operators import exports as ops
+    from hirelake.sources.tables import POSTING_EXPORT
+    import datetime as dt
+    at = dt.datetime(2026, 1, 1)
+    # Made-up export rows: padded and decomposed names, blanks, and each kind of invalid value.
+    rows = [
+        (1, at, " 가나\u1105\u1162\u11b8\t", "분석가", "\u3000인턴 ", "", "서울", None, "", "SQL,  Python, ", 2,
+         "스타트업", "데이터분석가", "https://x/archives/1"),
+        (1, at, "다온", "PM", "알바", None, None, None, None, None, 0, None, None, "https://x/archives/2"),
+        (1, at, "다온", "PM", None, None, "뉴욕", None, None, None, 0, None, None, "https://x/archives/3"),
+        (1, at, "다온", "PM", None, None, None, None, None, None, 0, "중소기업", None, "https://x/archives/4"),
+        (1, at, "다온", "PM", None, None, None, None, None, None, 0, None, "Data Analyst", "https://x/archives/5"),
+        (1, at, "다온", "PM", None, None, None, None, None, None, 0, None, None, "ftp://x/6"),
+        (1, at, "다온", "PM", None, None, None, None, None, None, 0, None, None, "ftp://x/6"),
+    ]
+    df = spark.createDataFrame(rows, POSTING_EXPORT)
+    valid, rejected = ops.validate_exports(ops.clean_exports(df))
+    v = valid.collect()
+    assert len(v) == 1
+    assert (v[0].company, v[0].employment_type, v[0].location, v[0].skills) == (
+        "가나랩", "인턴", None, ["SQL", "Python,"])
+    got = sorted((r.url, r.failed_rule) for r in rejected.collect())
+    assert got == [("ftp://x/6", "url_not_http"),
+                   ("https://x/archives/2", "employment_type_domain"),
+                   ("https://x/archives/3", "city_domain"),
+                   ("https://x/archives/4", "company_size_domain"),
+                   ("https://x/archives/5", "position_category_domain")]
