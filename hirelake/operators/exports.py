@@ -52,8 +52,19 @@ def clean_exports(export: DataFrame) -> DataFrame:
         "run_id", "exported_at",
         *[blank_as_null(c).alias(c) for c in TEXT_COLUMNS],
         split_skills(F.col("skills")).alias("skills"), "skill_count")
-    cleaned = cleaned.withColumn("company", nfc(F.col("company")))
-    return cleaned.distinct()
+    return nfc_column(cleaned, "company").distinct()
+
+
+def nfc_column(df: DataFrame, column: str) -> DataFrame:
+    """Put ``column`` in Unicode NFC, running the Python normaliser on distinct values only.
+
+    The distinct values (company names: a small set next to the rows) are
+    normalised once and joined back; AQE broadcasts them when they are small.
+    """
+    values = df.select(F.col(column).alias("_raw")).filter(F.col("_raw").isNotNull()).distinct()
+    mapped = values.withColumn("_nfc", nfc(F.col("_raw")))
+    joined = df.join(mapped, df[column] == mapped["_raw"], "left")
+    return joined.withColumn(column, F.col("_nfc")).drop("_raw", "_nfc").select(*df.columns)
 
 
 def validate_exports(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -41,10 +41,6 @@ def _dup_keys(rows: DataFrame, *keys: str) -> Column:
     return _count(g)
 
 
-def _count_if(rows: DataFrame, cond: Column) -> Column:
-    return _scalar(rows.agg(F.count_if(cond)))
-
-
 def _orphans(rows: DataFrame, fk: str, parent: DataFrame) -> Column:
     ids = parent.select(F.col("id").alias("_pid")).distinct()
     return _count(rows.join(ids, rows[fk] == ids["_pid"], "left_anti"))
@@ -58,48 +54,68 @@ def _outside(c: str, domain: list[str]) -> Column:
     return F.coalesce(~F.col(c).isin(domain), F.lit(False))
 
 
+# Row-level rules per table: (rule, condition on a distinct row).
+def _row_rules() -> dict[str, list[tuple[str, Column]]]:
+    lengths = [("position", 200), ("city", 30), ("location", 255), ("duration", 100),
+               ("salary", 100), ("url", 512)]
+    return {
+        "company": [("enum_company_size", _outside("company_size", COMPANY_SIZES)),
+                    ("length_company_name", _longer("company_name", 120))],
+        "crawl_log": [("enum_status", _outside("status", RUN_STATUSES)),
+                      ("length_source_url", _longer("source_url", 255))],
+        "job_posting": [("enum_position_category",
+                         _outside("position_category", POSITION_CATEGORIES)),
+                        ("enum_employment_type", _outside("employment_type", EMPLOYMENT_TYPES))]
+                       + [(f"length_{c}", _longer(c, n)) for c, n in lengths],
+        "job_skill": [("length_skill_name", _longer("skill_name", 60))],
+    }
+
+
+# Report order of the rules per table.
+AUDIT_RULES = {
+    "company": ["repeated_rows", "primary_key", "unique_name", "enum_company_size",
+                "length_company_name"],
+    "crawl_log": ["repeated_rows", "primary_key", "enum_status", "length_source_url"],
+    "job_posting": ["repeated_rows", "primary_key", "unique_url", "enum_position_category",
+                    "enum_employment_type", "fk_company_id", "fk_crawl_log_id",
+                    "length_position", "length_city", "length_location", "length_duration",
+                    "length_salary", "length_url"],
+    "job_skill": ["repeated_rows", "primary_key", "unique_posting_skill", "fk_posting_id",
+                  "length_skill_name"],
+}
+
+
 def constraint_audit(company: DataFrame, crawl_log: DataFrame, job_posting: DataFrame,
                      job_skill: DataFrame) -> DataFrame:
     """Violations per (table, rule) of the schema's keys, domains, lengths and references.
 
-    Every count is a scalar subquery over the de-duplicated table; all of
-    them are reported, zeros included.
+    Per table, one aggregation over the de-duplicated rows counts every
+    row-level rule at once; each unique key and foreign key needs its own
+    grouping or anti join.  All are scalar subqueries of one plan, and every
+    rule is reported, zeros included.
     """
     tables = {"company": company, "crawl_log": crawl_log, "job_posting": job_posting,
               "job_skill": job_skill}
     d = {k: v.distinct() for k, v in tables.items()}
-    checks: list[tuple[str, str, Column]] = []
-    for name in RELATIONAL_TABLES:
-        checks.append((name, "repeated_rows",
-                       _count(tables[name]) - _count(d[name])))
-        checks.append((name, "primary_key", _dup_keys(d[name], "id")))
+    found: dict[tuple[str, str], Column] = {}
+    for name, rules in _row_rules().items():
+        stats = d[name].agg(F.struct(F.count(F.lit(1)).alias("_distinct"),
+                                     *[F.count_if(c).alias(r) for r, c in rules])).scalar()
+        found[(name, "repeated_rows")] = _count(tables[name]) - stats["_distinct"]
+        found[(name, "primary_key")] = _dup_keys(d[name], "id")
+        for r, _ in rules:
+            found[(name, r)] = stats[r]
     c, r, p, s = d["company"], d["crawl_log"], d["job_posting"], d["job_skill"]
-    checks += [
-        ("company", "unique_name", _dup_keys(c, "company_name")),
-        ("company", "enum_company_size", _count_if(c, _outside("company_size", COMPANY_SIZES))),
-        ("company", "length_company_name", _count_if(c, _longer("company_name", 120))),
-        ("crawl_log", "enum_status", _count_if(r, _outside("status", RUN_STATUSES))),
-        ("crawl_log", "length_source_url", _count_if(r, _longer("source_url", 255))),
-        ("job_posting", "unique_url", _dup_keys(p, "url")),
-        ("job_posting", "enum_position_category",
-         _count_if(p, _outside("position_category", POSITION_CATEGORIES))),
-        ("job_posting", "enum_employment_type",
-         _count_if(p, _outside("employment_type", EMPLOYMENT_TYPES))),
-        ("job_posting", "fk_company_id", _orphans(p, "company_id", c)),
-        ("job_posting", "fk_crawl_log_id", _orphans(p, "crawl_log_id", r)),
-    ]
-    for col, n in [("position", 200), ("city", 30), ("location", 255), ("duration", 100),
-                   ("salary", 100), ("url", 512)]:
-        checks.append(("job_posting", f"length_{col}", _count_if(p, _longer(col, n))))
-    checks += [
-        ("job_skill", "unique_posting_skill", _dup_keys(s, "posting_id", "skill_name")),
-        ("job_skill", "fk_posting_id", _orphans(s, "posting_id", p)),
-        ("job_skill", "length_skill_name", _count_if(s, _longer("skill_name", 60))),
-    ]
-    spark = company.sparkSession
+    found[("company", "unique_name")] = _dup_keys(c, "company_name")
+    found[("job_posting", "unique_url")] = _dup_keys(p, "url")
+    found[("job_posting", "fk_company_id")] = _orphans(p, "company_id", c)
+    found[("job_posting", "fk_crawl_log_id")] = _orphans(p, "crawl_log_id", r)
+    found[("job_skill", "unique_posting_skill")] = _dup_keys(s, "posting_id", "skill_name")
+    found[("job_skill", "fk_posting_id")] = _orphans(s, "posting_id", p)
     rows = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(rule).alias("rule"),
-                              v.cast("long").alias("violations")) for t, rule, v in checks])
-    return spark.range(1).select(F.inline(rows))
+                              found[(t, rule)].cast("long").alias("violations"))
+                     for t in RELATIONAL_TABLES for rule in AUDIT_RULES[t]])
+    return company.sparkSession.range(1).select(F.inline(rows))
 
 
 # ----------------------------------------------------------------- snapshots

@@ -73,7 +73,8 @@ def mart_job_summary(job_posting: DataFrame, company: DataFrame) -> DataFrame:
                                   F.count("skill_count").alias("_n"))
     # Whole-result total over the aggregated groups (bounded by the domains).
     total = F.sum("posting_count").over(Window.partitionBy())
-    return (g.withColumn("share_pct", ratio_half_up("posting_count", total))
+    return (g.withColumn("_total", total)
+             .withColumn("share_pct", ratio_half_up("posting_count", "_total"))
              .withColumn("avg_skill_count", mean_half_up("_skills", "_n"))
              .select(*keys, "posting_count", "share_pct", "avg_skill_count")
              .orderBy(F.desc("posting_count"), *[F.asc_nulls_first(k) for k in keys]))

@@ -13,6 +13,7 @@ whole run into one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def posting_anchors(listing_page: DataFrame, href_pattern: str = POSTING_HREF,
     """
     pages = ok_pages(listing_page)
     a = page_html.explode_anchors(pages, ["page_id", "run_id", "page_no"])
-    a = a.filter(F.col("href").rlike(href_pattern))
+    # Numbering links reads the anchors twice; keep the parsed rows (small,
+    # spilling to disk if needed) so each page is parsed once.
+    a = a.filter(F.col("href").rlike(href_pattern)).persist(StorageLevel.MEMORY_AND_DISK)
     title = F.col("title")
     good = (F.length(title) >= MIN_TITLE_LENGTH) & title.contains(TITLE_SEPARATOR)
     parts = F.split(title, TITLE_SEPARATOR, 2)

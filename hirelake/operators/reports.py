@@ -68,7 +68,9 @@ def employment_distribution(job_posting: DataFrame) -> DataFrame:
     g = p.groupBy(F.coalesce("employment_type", F.lit(UNKNOWN_EMPLOYMENT))
                   .alias("employment_type")).agg(F.count(F.lit(1)).alias("posting_count"))
     total = F.sum("posting_count").over(Window.partitionBy())
-    return (g.withColumn("pct", ratio_half_up("posting_count", total))
+    return (g.withColumn("_total", total)
+             .select("employment_type", "posting_count",
+                     ratio_half_up("posting_count", "_total").alias("pct"))
              .orderBy(F.desc("posting_count"), "employment_type"))
 
 
@@ -121,8 +123,9 @@ def skill_leaderboard(skill_demand: DataFrame, k: int = 20) -> DataFrame:
     order = [F.desc("posting_count"), F.asc("skill_name")]
     top = skill_demand.orderBy(*order).limit(k)
     leader = F.max("posting_count").over(Window.partitionBy())
-    return (top.select("skill_name", "posting_count", "demand_rate_pct",
-                       ratio_half_up("posting_count", leader).alias("pct_of_leader"),
+    return (top.withColumn("_leader", leader)
+               .select("skill_name", "posting_count", "demand_rate_pct",
+                       ratio_half_up("posting_count", "_leader").alias("pct_of_leader"),
                        F.row_number().over(Window.orderBy(*order)).alias("board_rank"))
                .orderBy("board_rank"))
 
