@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,36 +123,53 @@ def constraint_audit(company: DataFrame, crawl_log: DataFrame, job_posting: Data
 
 
 def write_snapshot(tables: dict[str, DataFrame], path: str,
+                   base: dict[str, list[str]] | None = None,
                    partition_postings: bool = True) -> str:
-    """Write the relational tables as typed Parquet under ``path``, then mark it committed.
-
-    ``job_posting`` is partitioned by crawl run so run-scoped reads prune
-    folders.  Each task writes its own files per run, so a busy run is
-    spread over many tasks instead of one.
+    """Write tables as typed Parquet under ``path``, then commit a manifest.
+
+    A snapshot's table is the union of the folders its manifest lists:
+    the ``base`` folders (from an earlier snapshot or the input tables,
+    referenced, never copied or changed) plus the folder written here.  An
+    append therefore writes only its new rows.  ``job_posting`` is
+    partitioned by crawl run; each task writes its own files per run, so a
+    busy run is spread over many tasks.  The manifest is the commit marker,
+    written last.
     """
+    manifest: dict[str, list[str]] = {}
+    spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
         writer = typed.write.mode("errorifexists")
         if name == "job_posting" and partition_postings:
             writer = writer.partitionBy("crawl_log_id")
-        writer.parquet(f"{path}/{name}.parquet")
-    spark = next(iter(tables.values())).sparkSession
-    marker = spark.createDataFrame([(json.dumps(sorted(tables)),)], "tables string")
+        folder = f"{path}/{name}.parquet"
+        writer.parquet(folder)
+        written = spark.read.schema(SCHEMAS[name]).parquet(folder).limit(1).count() > 0
+        # An append with no new rows adds no folder to the table.
+        manifest[name] = list((base or {}).get(name, [])) + ([folder] if written else [])
+    marker = spark.createDataFrame([(json.dumps(manifest, ensure_ascii=False),)], "manifest string")
     marker.coalesce(1).write.mode("errorifexists").text(f"{path}/{COMMIT_MARKER}")
     return path
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    try:
-        return spark.read.text(f"{path}/{COMMIT_MARKER}").limit(1).count() == 1
-    except Exception:
-        return False
+def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Folders of each table of a committed snapshot."""
+    lines = [r["value"] for r in spark.read.text(f"{path}/{COMMIT_MARKER}").collect()]
+    return json.loads("".join(lines))
+
+
+def read_folders(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    """The union of a table's folders, columns in schema order and types."""
+    schema = SCHEMAS[name]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(schema).parquet(f).select(*schema.fieldNames()) for f in folders]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A table of a written snapshot, columns in schema order and types."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}.parquet")
-    return df.select(*SCHEMAS[name].fieldNames())
+    """A table of a committed snapshot."""
+    return read_folders(spark, snapshot_manifest(spark, path)[name], name)
 
 
 def cascade_delete(company: DataFrame, crawl_log: DataFrame, job_posting: DataFrame,
@@ -240,7 +258,9 @@ def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame) -> DataFrame:
 def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFrame,
                    job_skill: DataFrame, crawl_log: DataFrame,
                    loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """Merge cleaned export rows into the relational tables; existing rows never change.
+    """New rows that merge cleaned export rows into the relational tables.
+
+    Returns, per table, only the rows to append; existing rows never change.
 
     A url already stored keeps its row (smallest id when stored twice);
     a new url takes its earliest run's row.  Companies are matched on the
@@ -282,13 +302,8 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     new_skills = number_rows(skills, ["posting_id", "skill_name"], _max_id(job_skill), "id") \
         .select("id", "posting_id", "skill_name")
     runs = run_log_rows(cleaned, crawl_log)
-    cols = {n: SCHEMAS[n].fieldNames() for n in RELATIONAL_TABLES}
-    return {
-        "company": company.select(*cols["company"]).unionByName(fresh_companies),
-        "job_posting": stored.select(*cols["job_posting"]).unionByName(new_postings),
-        "job_skill": job_skill.select(*cols["job_skill"]).unionByName(new_skills),
-        "crawl_log": crawl_log.select(*cols["crawl_log"]).unionByName(runs),
-    }
+    return {"company": fresh_companies, "job_posting": new_postings, "job_skill": new_skills,
+            "crawl_log": runs}
 
 
 def merged_postings_view(job_posting: DataFrame) -> DataFrame:

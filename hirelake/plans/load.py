@@ -21,7 +21,7 @@ from hirelake.operators import exports, load
 from hirelake.plans import pages as page_jobs
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import new_work_dir
-from hirelake.sources.tables import RELATIONAL_TABLES, Tables
+from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables
 
 
 class Warehouse:
@@ -45,18 +45,23 @@ class Warehouse:
         # One marker per committed snapshot; version names sort by time.
         return max(files).split(f"/{load.COMMIT_MARKER}")[0]
 
-    def tables(self) -> dict[str, DataFrame]:
+    def folders(self) -> dict[str, list[str]]:
+        """Folders making up each table of the current state."""
         snap = self.current()
         if snap is None:
-            t = Tables(self.spark, self.initial_root)
-            return {n: getattr(t, n) for n in RELATIONAL_TABLES}
-        return {n: load.read_snapshot_table(self.spark, snap, n) for n in RELATIONAL_TABLES}
+            root = self.initial_root.rstrip("/")
+            return {n: [f"{root}/{n}.parquet"] for n in RELATIONAL_TABLES}
+        return load.snapshot_manifest(self.spark, snap)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {n: load.read_folders(self.spark, f, n) for n, f in self.folders().items()}
 
     def next_version(self) -> str:
         return f"{self.base}/snapshots/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, tables: dict[str, DataFrame]) -> str:
-        return load.write_snapshot(tables, self.next_version())
+    def append(self, new_rows: dict[str, DataFrame]) -> str:
+        """Commit a snapshot made of the current folders plus these new rows."""
+        return load.write_snapshot(new_rows, self.next_version(), base=self.folders())
 
 
 def default_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -95,9 +100,9 @@ def relational_snapshot(spark: SparkSession, root: str, out_dir: str | None = No
 def _merge_exports(spark: SparkSession, root: str, wh: Warehouse,
                    cleaned: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     before = wh.tables()
-    merged = load.merge_postings(cleaned, before["company"], before["job_posting"],
-                                 before["job_skill"], before["crawl_log"], load.now_local())
-    snap = wh.commit(merged)
+    new_rows = load.merge_postings(cleaned, before["company"], before["job_posting"],
+                                   before["job_skill"], before["crawl_log"], load.now_local())
+    snap = wh.append(new_rows)
     return before, {n: load.read_snapshot_table(spark, snap, n) for n in RELATIONAL_TABLES}
 
 
@@ -145,8 +150,8 @@ def end_to_end_refresh(spark: SparkSession, root: str,
     as_export = stored.join(runs, "run_id").withColumn(
         "skills", F.array_join("skills", export_csv.SKILL_SEPARATOR))
     cleaned = exports.clean_exports(as_export)
-    _, after = _merge_exports(spark, root, wh, cleaned)
-    publish_views(spark, wh.current())
+    _merge_exports(spark, root, wh, cleaned)
+    publish_views(spark, wh.folders())
     return spark.table("mart_skill_demand")
 
 
@@ -206,15 +211,20 @@ MART_VIEW_SQL = {
 }
 
 
-def register_table_views(spark: SparkSession, root: str) -> None:
-    """Name the relational tables under ``root`` as views that re-list their files."""
+def register_table_views(spark: SparkSession, folders: dict[str, list[str]]) -> None:
+    """Name each relational table as a view over its folders that re-lists files per query."""
     for name in RELATIONAL_TABLES:
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS "
-                  f"SELECT * FROM parquet.`{root.rstrip('/')}/{name}.parquet`")
+        if not folders[name]:
+            spark.createDataFrame([], SCHEMAS[name]).createOrReplaceTempView(name)
+            continue
+        cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                         for f in SCHEMAS[name].fields)
+        parts = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{f}`" for f in folders[name])
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {parts}")
 
 
-def publish_views(spark: SparkSession, root: str) -> list[str]:
-    register_table_views(spark, root)
+def publish_views(spark: SparkSession, folders: dict[str, list[str]]) -> list[str]:
+    register_table_views(spark, folders)
     for name, sql in MART_VIEW_SQL.items():
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
     return list(MART_VIEW_SQL)
@@ -222,7 +232,8 @@ def publish_views(spark: SparkSession, root: str) -> list[str]:
 
 def publish_mart_views(spark: SparkSession, root: str) -> DataFrame:
     """Register the five mart views and report how many rows each returns now."""
-    names = publish_views(spark, root)
+    base = root.rstrip("/")
+    names = publish_views(spark, {n: [f"{base}/{n}.parquet"] for n in RELATIONAL_TABLES})
     counts = [spark.table(n).select(F.lit(n).alias("view_name"),
                                     F.count(F.lit(1)).alias("row_count")) for n in names]
     out = counts[0]
