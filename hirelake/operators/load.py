@@ -19,6 +19,7 @@ from hirelake.functions.rules import (COMPANY_SIZES, DEFAULT_COMPANY_SIZE,
                                       DEFAULT_POSITION_CATEGORY, EMPLOYMENT_TYPES,
                                       POSITION_CATEGORIES, RUN_STATUSES)
 from hirelake.functions.text import strip_ws
+from hirelake.sources.storage import shared_root
 from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS
 
 SOURCE_URL = "https://jobs.example.com/data"
@@ -219,6 +220,7 @@ def number_rows(df: DataFrame, order: list[str], start: Column, id_col: str,
     see the same partitions, even after an executor is lost.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     parted = parted.checkpoint(eager=True)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.features import FEATURE_COLUMNS, with_class_weights
+from hirelake.sources.storage import shared_root
 
 # Display names of the features in importance reports.
 FEATURE_DISPLAY_NAMES = {
@@ -36,6 +37,7 @@ def model_rows(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     cols = cols or FEATURE_COLUMNS
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(
         features.select("url", *[F.col(c).cast("double").alias(c) for c in cols], LABEL))
+    shared_root(features.sparkSession)
     return with_class_weights(assembled, LABEL, WEIGHT).checkpoint(eager=True)
 
 

@@ -138,7 +138,8 @@ def end_to_end_refresh(spark: SparkSession, root: str,
     wh = warehouse or default_warehouse(spark, root)
     t = Tables(spark, root)
     current = wh.tables()
-    logged = current["crawl_log"].select(F.col("id").alias("run_id")).distinct()
+    # One row per crawl run: small enough to broadcast, so page HTML is never shuffled.
+    logged = F.broadcast(current["crawl_log"].select(F.col("id").alias("run_id")).distinct())
     listing = t.listing_page.join(logged, "run_id", "left_anti")
     detail = t.detail_page.join(logged, "run_id", "left_anti")
     work = new_work_dir(spark, "end_to_end_refresh")
