@@ -354,3 +354,19 @@ SELECT run_id, coalesce(company, '') AS company, coalesce(position, '') AS posit
        coalesce(position_category, '') AS position_category, coalesce(url, '') AS url
 FROM posting_export
 """
+
+PUBLISH_MART_VIEWS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM job_posting), s AS (SELECT DISTINCT * FROM job_skill)
+SELECT 'mart_skill_demand' AS view_name,
+       CAST((SELECT count(DISTINCT skill_name) FROM job_skill) AS BIGINT) AS row_count
+UNION ALL SELECT 'mart_job_summary', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT p.position_category, p.employment_type, p.city, c.company_size
+  FROM p JOIN company c ON p.company_id = c.id)
+UNION ALL SELECT 'mart_skill_by_position', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT p.position_category, s.skill_name FROM p JOIN s ON p.id = s.posting_id)
+UNION ALL SELECT 'mart_entry_level_postings', CAST(count(*) AS BIGINT) FROM p
+  JOIN company c ON p.company_id = c.id JOIN crawl_log l ON p.crawl_log_id = l.id
+  WHERE p.employment_type IN ('인턴', '신입')
+UNION ALL SELECT 'mart_company_hiring_volume', CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT c.company_name, c.company_size FROM company c JOIN p ON c.id = p.company_id)
+"""

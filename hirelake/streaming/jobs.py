@@ -143,3 +143,28 @@ def stream_run_progress(spark: SparkSession, root: str, out_dir: str | None = No
     partials = fs.BatchTable(spark, f"{out_dir}/partials").read(fs.RUN_PARTIAL_SCHEMA)
     pairs = fs.BatchTable(spark, f"{out_dir}/pairs").read(fs.RUN_PAIR_SCHEMA)
     return fs.run_progress(partials, pairs)
+
+
+# ---------------------------------------------------------------- SQL checks
+# The final results of three streams stated over the whole table at once.
+
+FIRST_SEEN_URLS_SQL = """
+SELECT url, fetch_id, run_id, fetched_at, http_status FROM detail_page
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetch_id) = 1
+"""
+
+FETCH_STATUS_HOURLY_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, CAST(count(*) AS BIGINT) AS fetches,
+       CAST(count(*) FILTER (WHERE http_status = 200 AND coalesce(length(html), 0) > 0) AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE NOT (http_status = 200 AND coalesce(length(html), 0) > 0)
+                              OR http_status IS NULL) AS BIGINT) AS failed
+FROM detail_page GROUP BY 1 ORDER BY 1
+"""
+
+RUN_PROGRESS_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS fetches,
+       CAST(count(*) FILTER (WHERE http_status = 200 AND coalesce(length(html), 0) > 0) AS BIGINT) AS ok,
+       CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM detail_page GROUP BY run_id ORDER BY run_id
+"""

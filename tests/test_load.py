@@ -22,6 +22,7 @@ CASES = [
     (load.relational_snapshot, load.RELATIONAL_SNAPSHOT_SQL),
     (load.incremental_run_load, load.INCREMENTAL_RUN_LOAD_SQL),
     (load.export_postings_csv, load.EXPORT_POSTINGS_CSV_SQL),
+    (load.publish_mart_views, load.PUBLISH_MART_VIEWS_SQL),
 ]
 
 

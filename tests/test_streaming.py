@@ -6,9 +6,10 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same_rows, data_dir
 from hirelake.operators import pages
 from hirelake.sources.tables import Tables
 from hirelake.streaming import jobs
@@ -100,3 +101,18 @@ def test_replayed_batch_writes_nothing(spark):
     t.write(df, 0)
     t.write(spark.createDataFrame([(2, "b")], "run_id long, url string"), 0)
     assert [tuple(r) for r in t.read(df.schema).collect()] == [(1, "a")]
+
+
+CASES = [
+    (jobs.stream_first_seen_urls, jobs.FIRST_SEEN_URLS_SQL),
+    (jobs.stream_fetch_status_hourly, jobs.FETCH_STATUS_HOURLY_SQL),
+    (jobs.stream_run_progress, jobs.RUN_PROGRESS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, duck, scale, job, sql):
+    df = job(spark, data_dir(scale))
+    cols, rows = duck(scale, sql)
+    assert_same_rows(df, cols, rows)
