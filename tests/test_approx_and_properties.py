@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from support import data_dir, rows_of
 from hirelake.operators import marts, reports
 from hirelake.sources.tables import Tables
 

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from hirelake.operators import exports, load as load_ops
 from hirelake.plans import load
 from hirelake.sources import csv as export_csv

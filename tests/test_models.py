@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from hirelake.operators import models
 from hirelake.operators.features import FEATURE_COLUMNS
 from hirelake.plans import models as model_jobs

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 from hirelake.operators import pages
 from hirelake.sources.tables import Tables
 from hirelake.streaming import jobs
