@@ -308,6 +308,15 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
             "crawl_log": runs}
 
 
+def append_new(existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not yet in ``existing``: appending them keeps keys unique.
+
+    Existing rows win, so loading the same batch again appends nothing.
+    """
+    keys = existing.select(*key).distinct()
+    return batch.join(keys, key, "left_anti")
+
+
 def merged_postings_view(job_posting: DataFrame) -> DataFrame:
     """One row per url of a merged posting table: the stored row with the smallest id."""
     p = job_posting.distinct()

@@ -11,6 +11,9 @@ on each training fold, so a held-out row never influences its own model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -50,7 +53,7 @@ def require_two_classes(rows: DataFrame) -> int:
     return stats["n"]
 
 
-def logistic_estimator(n_rows: int, max_iter: int = 1000) -> LogisticRegression:
+def logistic_estimator(n_rows: int, max_iter: int = 1000, tol: float = 1e-12) -> LogisticRegression:
     """L2 logistic regression equal to minimising 0.5|w|^2 + C sum(s * loss) with C = 1.
 
     MLlib minimises mean weighted loss + regParam/2 |w|^2; balanced weights
@@ -60,7 +63,7 @@ def logistic_estimator(n_rows: int, max_iter: int = 1000) -> LogisticRegression:
     return LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT,
                               regParam=1.0 / n_rows, elasticNetParam=0.0,
                               standardization=False, fitIntercept=True, maxIter=max_iter,
-                              tol=1e-12, family="binomial")
+                              tol=tol, family="binomial")
 
 
 def forest_estimator(trees: int = 100, depth: int = 3, seed: int = 42,
@@ -102,21 +105,28 @@ def fold_of(url_col: str, folds: int):
 
 
 def cross_val_predict(rows: DataFrame, folds: int = 5, models=("logistic", "random_forest"),
-                      trees: int = 100) -> DataFrame:
-    """One held-out prediction per row and model, each from a fit that never saw the row."""
+                      trees: int = 100, parallelism: int = 4) -> DataFrame:
+    """One held-out prediction per row and model, each from a fit that never saw the row.
+
+    The fold-by-model fits are independent Spark jobs; up to ``parallelism``
+    of them are submitted at once from a thread pool, as MLlib's own
+    cross-validator does, so small fits share the cluster instead of queuing.
+    """
     rows = rows.withColumn("fold", fold_of("url", folds))
-    parts = []
-    for k in range(folds):
+
+    def fit_one(task):
+        k, name = task
         test = rows.filter(F.col("fold") == k)
         train = with_class_weights(rows.filter(F.col("fold") != k).drop(WEIGHT), LABEL, WEIGHT)
         n = require_two_classes(train)
-        for name in models:
-            est = logistic_estimator(n) if name == "logistic" else forest_estimator(trees)
-            model = est.fit(train)
-            parts.append(_predict(model, test, name).withColumn("fold", F.lit(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        est = (logistic_estimator(n, max_iter=200, tol=1e-8) if name == "logistic"
+               else forest_estimator(trees))
+        return _predict(est.fit(train), test, name).withColumn("fold", F.lit(k))
+
+    tasks = [(k, name) for k in range(folds) for name in models]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(fit_one, tasks))
+    out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.select("url", "model", "fold", "label", "prediction", "probability")
 
 

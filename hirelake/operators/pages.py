@@ -56,12 +56,13 @@ def resolve_url(href, base: str = SITE_ROOT):
 
 
 def posting_anchors(listing_page: DataFrame, href_pattern: str = POSTING_HREF,
-                    base: str = SITE_ROOT) -> DataFrame:
+                    base: str = SITE_ROOT, drop_fragment: bool = False) -> DataFrame:
     """Every posting anchor of the fetched listing pages, with its outcome.
 
     Outcomes: ``bad_title`` (shorter than 5 characters or no ｜), else
     ``repeat_url`` when an earlier good anchor of the run has the same URL,
-    else ``kept``.  A rejected anchor does not claim its URL.
+    else ``kept``.  A rejected anchor does not claim its URL.  Fragments
+    (``#comment-3``) are kept and make distinct URLs unless ``drop_fragment``.
     """
     pages = ok_pages(listing_page)
     a = page_html.explode_anchors(pages, ["page_id", "run_id", "page_no"])
@@ -71,7 +72,10 @@ def posting_anchors(listing_page: DataFrame, href_pattern: str = POSTING_HREF,
     title = F.col("title")
     good = (F.length(title) >= MIN_TITLE_LENGTH) & title.contains(TITLE_SEPARATOR)
     parts = F.split(title, TITLE_SEPARATOR, 2)
-    a = a.select("run_id", "page_no", "page_id", "anchor_pos", resolve_url("href", base).alias("url"),
+    url = resolve_url("href", base)
+    if drop_fragment:
+        url = F.substring_index(url, "#", 1)
+    a = a.select("run_id", "page_no", "page_id", "anchor_pos", url.alias("url"),
                  good.alias("good"),
                  F.when(good, strip_ws(parts[0])).alias("company"),
                  F.when(good, strip_ws(parts[1])).alias("position"))

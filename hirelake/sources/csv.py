@@ -65,3 +65,18 @@ def read_posting_csv_files(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(schema).options(**opts).csv(path)
     return df.select(F.col("run_id").cast("long").alias("run_id"),
                      *[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in EXPORT_COLUMNS])
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Crawler CSV files as export-table rows, ready for cleaning and validation.
+
+    Empty fields become NULL, the skill count is parsed as an integer and
+    ``exported_at`` is left NULL, since the files do not carry it.
+    """
+    raw = read_posting_csv_files(spark, path)
+    cols = [F.when(F.col(n) != "", F.col(n)).alias(n) for n, _ in EXPORT_COLUMNS]
+    typed = raw.select("run_id", *cols)
+    return typed.select(
+        "run_id", F.lit(None).cast("timestamp_ntz").alias("exported_at"),
+        *[F.col(n).try_cast("int").alias(n) if n == "skill_count" else F.col(n)
+          for n, _ in EXPORT_COLUMNS])

@@ -123,3 +123,24 @@ def test_views_see_appended_rows(spark):
     extra = spark.createDataFrame([(999999, 1, "새 기술")], "id long, posting_id long, skill_name string")
     extra.write.mode("append").parquet(f"{root}/job_skill.parquet")
     assert spark.table("mart_skill_demand").count() == before["mart_skill_demand"] + 1
+
+
+def test_csv_files_read_back_as_export_rows(spark):
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="csv-rows-")
+    src = Tables(spark, root).posting_export
+    export_csv.write_posting_csv(src, f"{out}/x")
+    back = export_csv.read_export_csv(spark, f"{out}/x")
+    cleaned_src = exports.clean_exports(src).drop("exported_at")
+    cleaned_back = exports.clean_exports(back).drop("exported_at")
+    assert cleaned_src.exceptAll(cleaned_back).count() == 0
+    assert cleaned_back.exceptAll(cleaned_src).count() == 0
+
+
+def test_append_new_is_idempotent(spark):
+    existing = spark.createDataFrame([("u1", 1), ("u2", 2)], "url string, v int")
+    batch = spark.createDataFrame([("u2", 9), ("u3", 3), ("u3", 3)], "url string, v int")
+    new = load_ops.append_new(existing, batch, ["url"])
+    assert sorted(map(tuple, new.collect())) == [("u3", 3), ("u3", 3)]
+    merged = existing.unionByName(new.distinct())
+    assert load_ops.append_new(merged, batch, ["url"]).count() == 0

@@ -148,3 +148,11 @@ def test_unfetched_link_keeps_only_link_fields(spark):
         None, None, None, [], 0)
     queue = pages.unfetched_links(links, detail).collect()
     assert [(r.url, r.attempts, r.last_status) for r in queue] == [("https://x/archives/2", 1, 429)]
+
+
+def test_drop_fragment_merges_comment_links(spark):
+    df = listing(spark, [(1, 10, 1, "u", None, 200, LISTING_HTML)])
+    links = pages.posting_links(pages.posting_anchors(df, drop_fragment=True)).collect()
+    assert [r.url for r in sorted(links, key=lambda r: r.link_order)] == [
+        "https://jobs.example.com/archives/1", "https://jobs.example.com/archives/2",
+        "https://jobs.example.com/archives/4/"]
