@@ -8,13 +8,14 @@ the last committed micro-batch without losing or repeating rows:
   commit log makes the output exactly-once;
 * ``first_seen_urls`` keeps one "seen" flag per url in the state store
   (``applyInPandasWithState``);
-* ``fetch_status_hourly`` is an event-time window aggregation with a
-  watermark of three days, the longest lateness the log allows;
-* ``skill_mentions_daily`` and ``run_progress`` need exact distinct counts,
-  which streaming aggregations do not offer; each micro-batch appends its
-  de-duplicated facts to a :class:`BatchTable` (idempotent per batch id) and
-  the result aggregates that table, so it does not depend on how the stream
-  was cut into batches.
+* ``fetch_status_hourly``, ``skill_mentions_daily`` and ``run_progress``
+  append each micro-batch's partial counts or de-duplicated facts to a
+  :class:`BatchTable` (idempotent per batch id) and aggregate that table,
+  so results do not depend on how the stream was cut into batches and no
+  late row is ever dropped.  Distinct counts stay exact, which streaming
+  aggregations do not offer.  Hourly counts are also emitted once as final
+  when no later row can fall in their hour (rows arrive at most three days
+  late).
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from hirelake.operators import pages
 # Ship this module by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LATENESS = "3 days"
+LATENESS_HOURS = 72
 
 
 def ok_fetch() -> F.Column:
@@ -82,21 +83,31 @@ def first_seen_urls(fetches: DataFrame) -> DataFrame:
         _first_fetch, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def fetch_status_hourly(fetches: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Fetches per calendar hour of ``fetched_at``, split into ok and failed.
+def hourly_partials(fetches: DataFrame) -> DataFrame:
+    """Fetches and good fetches per calendar hour of ``fetched_at`` in one batch."""
+    return fetches.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(good_body()).alias("ok"))
 
-    The log's wall-clock times are read in the session time zone to get the
-    zoned event time a watermark needs; window starts are turned back into
-    wall-clock times.  Rows up to ``lateness`` behind the newest event time
-    are still counted; windows older than that are final.
+
+def hourly_totals(partials: DataFrame) -> DataFrame:
+    g = partials.groupBy("window_start").agg(F.sum("fetches").alias("fetches"),
+                                             F.sum("ok").alias("ok"))
+    return g.select("window_start", "fetches", "ok",
+                    (F.col("fetches") - F.col("ok")).alias("failed")).orderBy("window_start")
+
+
+def newly_final_hours(partials: DataFrame, newest: DataFrame, finals: DataFrame,
+                      lateness_hours: int = 72) -> DataFrame:
+    """Hours no later row can fall in any more, not emitted before, with their totals.
+
+    An hour is final once it ends ``lateness_hours`` or more before the
+    newest event time seen so far: rows arrive at most that late.
     """
-    timed = fetches.withColumn("_event", F.col("fetched_at").cast("timestamp"))
-    g = (timed.withWatermark("_event", lateness)
-              .groupBy(F.window("_event", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("fetches"),
-                   F.count_if(good_body()).alias("ok")))
-    return g.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                    "fetches", "ok", (F.col("fetches") - F.col("ok")).alias("failed"))
+    bound = newest.select(F.max("newest") - F.make_interval(hours=F.lit(lateness_hours))).scalar()
+    totals = hourly_totals(partials)
+    done = finals.select("window_start")
+    return (totals.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= bound)
+                  .join(done, "window_start", "left_anti"))
 
 
 def skill_mention_facts(fetches: DataFrame) -> DataFrame:
@@ -170,6 +181,14 @@ class BatchTable:
         return self.read_with_batch(schema).drop("batch_id")
 
 
+HOURLY_PARTIAL_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
+                                      T.StructField("fetches", T.LongType()),
+                                      T.StructField("ok", T.LongType())])
+NEWEST_SCHEMA = T.StructType([T.StructField("newest", T.TimestampNTZType())])
+HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
+                              T.StructField("fetches", T.LongType()),
+                              T.StructField("ok", T.LongType()),
+                              T.StructField("failed", T.LongType())])
 SKILL_FACT_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                   T.StructField("url", T.StringType()),
                                   T.StructField("skill_name", T.StringType())])

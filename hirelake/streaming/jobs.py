@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.sources.storage import new_work_dir
@@ -69,31 +68,35 @@ def stream_first_seen_urls(spark: SparkSession, root: str, out_dir: str | None =
 
 def start_fetch_status_hourly(spark: SparkSession, root: str, out_dir: str,
                               available_now: bool = False, max_files: int | None = None):
-    """Upsert hourly counts: each micro-batch appends the windows it changed."""
-    counts = fs.fetch_status_hourly(_fetches(spark, root, max_files))
-    table = fs.BatchTable(spark, f"{out_dir}/updates")
-    return _writer(counts, out_dir, available_now, mode="update") \
-        .foreachBatch(lambda df, batch_id: table.write(df, batch_id)).start()
+    """Hourly fetch outcomes: partial counts per batch, final hours emitted once."""
+    fetches = _fetches(spark, root, max_files).select("fetched_at", "http_status", "html")
+    partials = fs.BatchTable(spark, f"{out_dir}/partials")
+    newest = fs.BatchTable(spark, f"{out_dir}/newest")
+    finals = fs.BatchTable(spark, f"{out_dir}/final")
 
+    def per_batch(df, batch_id):
+        partials.write(fs.hourly_partials(df), batch_id)
+        newest.write(df.agg(F.max("fetched_at").alias("newest")), batch_id)
+        ready = fs.newly_final_hours(partials.read(fs.HOURLY_PARTIAL_SCHEMA),
+                                     newest.read(fs.NEWEST_SCHEMA),
+                                     finals.read(fs.HOURLY_SCHEMA), fs.LATENESS_HOURS)
+        finals.write(ready, batch_id)
 
-HOURLY_SCHEMA_DDL = "window_start timestamp_ntz, fetches long, ok long, failed long"
+    return _writer(fetches, out_dir, available_now).foreachBatch(per_batch).start()
 
 
-def latest_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each hour's counts from the newest batch that changed it."""
-    schema = T.StructType.fromDDL(HOURLY_SCHEMA_DDL)
-    table = fs.BatchTable(spark, f"{out_dir}/updates")
-    rows = table.read_with_batch(schema)
-    latest = rows.groupBy("window_start").agg(
-        F.max_by(F.struct("fetches", "ok", "failed"), "batch_id").alias("c"))
-    return latest.select("window_start", "c.fetches", "c.ok", "c.failed").orderBy("window_start")
+def final_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hours emitted as final so far: no later fetch can fall in them."""
+    return fs.BatchTable(spark, f"{out_dir}/final").read(fs.HOURLY_SCHEMA).orderBy("window_start")
 
 
 def stream_fetch_status_hourly(spark: SparkSession, root: str, out_dir: str | None = None,
                                max_files: int | None = None) -> DataFrame:
+    """Counts of every hour with a fetch once the available log has been read."""
     out_dir = out_dir or new_work_dir(spark, "stream_fetch_status_hourly")
     _finish(start_fetch_status_hourly(spark, root, out_dir, True, max_files))
-    return latest_hourly(spark, out_dir)
+    return fs.hourly_totals(fs.BatchTable(spark, f"{out_dir}/partials")
+                            .read(fs.HOURLY_PARTIAL_SCHEMA))
 
 
 # ----------------------------------------------------------------- daily skills

@@ -116,3 +116,20 @@ def test_matches_sql(spark, duck, scale, job, sql):
     df = job(spark, data_dir(scale))
     cols, rows = duck(scale, sql)
     assert_same_rows(df, cols, rows)
+
+
+def test_final_hours_emitted_once_when_closed(spark):
+    src, root, chunks = split_log(spark, "sf0.1", 6)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for i, c in enumerate(chunks):
+        add_chunk(root, c, i)
+    totals = jobs.stream_fetch_status_hourly(spark, root, out_dir=out, max_files=1)
+    final = jobs.final_hours(spark, out)
+    assert 0 < final.count() < totals.count()
+    assert final.count() == final.select("window_start").distinct().count()
+    same(final.join(totals.select("window_start"), "window_start", "left_semi"), final)
+    newest = src.agg(F.max("fetched_at")).first()[0]
+    assert final.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+                        > F.lit(newest) - F.expr("INTERVAL 72 HOURS")).count() == 0
+    # A final hour's counts equal its total over the whole log.
+    same(final, totals.join(final.select("window_start"), "window_start", "left_semi"))
