@@ -67,6 +67,36 @@ def fetch_health_by_run(spark: SparkSession, root: str) -> DataFrame:
     return fetch_health(Tables(spark, root).detail_page)
 
 
+def retry_outcomes(detail_page: DataFrame) -> DataFrame:
+    """Per crawl run: throttled or timed-out fetches and whether their urls recovered.
+
+    A url recovers when a later fetch of it in the same run (higher
+    ``fetch_id``) returned a non-empty page.  One aggregation per (run, url)
+    on narrow columns, then one per run.
+    """
+    s = F.col("http_status")
+    failed = s.isNull() | (s == 429)
+    good = (s == 200) & F.coalesce(F.length("html") > 0, F.lit(False))
+    per_url = (detail_page.select("run_id", "url", "fetch_id", failed.alias("f"), good.alias("g"))
+               .groupBy("run_id", "url")
+               .agg(F.count_if("f").alias("failures"),
+                    F.min(F.when(F.col("f"), F.col("fetch_id"))).alias("first_fail"),
+                    F.max(F.when(F.col("g"), F.col("fetch_id"))).alias("last_ok"))
+               .filter(F.col("failures") > 0))
+    recovered = F.coalesce(F.col("last_ok") > F.col("first_fail"), F.lit(False))
+    g = per_url.groupBy("run_id").agg(
+        F.sum("failures").alias("failed_fetches"),
+        F.count(F.lit(1)).alias("urls_with_failure"),
+        F.count_if(recovered).alias("recovered_urls"))
+    return (g.select("run_id", "failed_fetches", "urls_with_failure", "recovered_urls",
+                     (F.col("urls_with_failure") - F.col("recovered_urls")).alias("unrecovered_urls"))
+             .orderBy("run_id"))
+
+
+def fetch_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return retry_outcomes(Tables(spark, root).detail_page)
+
+
 _WS = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
@@ -135,3 +165,19 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS fetches,
   count(*) FILTER (WHERE http_status = 200 AND coalesce(length(html), 0) > 0) / count(*) AS ok_share
 FROM detail_page GROUP BY run_id ORDER BY run_id
 """
+
+FETCH_RETRY_OUTCOMES_SQL = """
+WITH u AS (
+  SELECT run_id, url,
+         count(*) FILTER (WHERE http_status IS NULL OR http_status = 429) AS failures,
+         min(fetch_id) FILTER (WHERE http_status IS NULL OR http_status = 429) AS first_fail,
+         max(fetch_id) FILTER (WHERE http_status = 200 AND coalesce(length(html), 0) > 0) AS last_ok
+  FROM detail_page GROUP BY run_id, url
+)
+SELECT run_id, CAST(sum(failures) AS BIGINT) AS failed_fetches,
+       CAST(count(*) AS BIGINT) AS urls_with_failure,
+       CAST(count(*) FILTER (WHERE coalesce(last_ok > first_fail, false)) AS BIGINT) AS recovered_urls,
+       CAST(count(*) FILTER (WHERE NOT coalesce(last_ok > first_fail, false)) AS BIGINT)
+         AS unrecovered_urls
+FROM u WHERE failures > 0 GROUP BY run_id ORDER BY run_id
+"""

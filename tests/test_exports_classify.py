@@ -32,6 +32,7 @@ CASES = [
     (classify.classify_company_size, classify.CLASSIFY_COMPANY_SIZE_SQL),
     (classify.classify_position_category, classify.CLASSIFY_POSITION_CATEGORY_SQL),
     (classify.fetch_health_by_run, classify.FETCH_HEALTH_SQL),
+    (classify.fetch_retry_outcomes, classify.FETCH_RETRY_OUTCOMES_SQL),
 ]
 
 
