@@ -273,7 +273,10 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     rows = cleaned.filter(F.col("company").isNotNull() & F.col("url").isNotNull())
     first = rows.groupBy("url").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "url"]),
                                              F.struct("exported_at", "run_id")).alias("r"))
-    first = first.select("url", "r.*")
+    # One row per url, read by every later step: written once so the cleaning
+    # plan is not re-run for each of them.
+    shared_root(cleaned.sparkSession)
+    first = first.select("url", "r.*").checkpoint(eager=True)
     stored = job_posting.distinct()
     new = first.join(stored.select("url").distinct(), "url", "left_anti")
 

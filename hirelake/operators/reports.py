@@ -241,7 +241,7 @@ def skill_pair_cooccurrence(job_posting: DataFrame, job_skill: DataFrame) -> Dat
              .orderBy("position_category", "pair_rank", "skill_a", "skill_b"))
 
 
-def approx_skill_demand(job_skill: DataFrame, job_posting: DataFrame, rsd: float = 0.005,
+def approx_skill_demand(job_skill: DataFrame, job_posting: DataFrame, rsd: float = 0.01,
                         exact_below: int = 100_000) -> DataFrame:
     """Skill demand with sketched distinct posting counts for the largest skills.
 
