@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.features import FEATURE_COLUMNS, with_class_weights
+from hirelake.operators.load import number_rows
 from hirelake.sources.storage import shared_root
 
 # Display names of the features in importance reports.
@@ -104,15 +105,28 @@ def fold_of(url_col: str, folds: int):
     return F.pmod(F.xxhash64(url_col), F.lit(folds)).cast("int")
 
 
+def leave_one_out_folds(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each row its own fold, numbered 0.. in url order; returns the rows and the fold count."""
+    numbered = number_rows(rows, ["url"], F.lit(-1).cast("long"), "fold")
+    numbered = numbered.withColumn("fold", F.col("fold").cast("int"))
+    return numbered, numbered.count()
+
+
 def cross_val_predict(rows: DataFrame, folds: int = 5, models=("logistic", "random_forest"),
-                      trees: int = 100, parallelism: int = 4) -> DataFrame:
+                      trees: int = 100, parallelism: int = 4,
+                      leave_one_out: bool = False) -> DataFrame:
     """One held-out prediction per row and model, each from a fit that never saw the row.
 
+    Folds are assigned by a hash of the url; ``leave_one_out`` makes every
+    row its own fold instead (one fit per row and model, for small studies).
     The fold-by-model fits are independent Spark jobs; up to ``parallelism``
     of them are submitted at once from a thread pool, as MLlib's own
     cross-validator does, so small fits share the cluster instead of queuing.
     """
-    rows = rows.withColumn("fold", fold_of("url", folds))
+    if leave_one_out:
+        rows, folds = leave_one_out_folds(rows)
+    else:
+        rows = rows.withColumn("fold", fold_of("url", folds))
 
     def fit_one(task):
         k, name = task

@@ -75,3 +75,15 @@ def test_single_class_fails_clearly(spark):
     df = spark.createDataFrame(rows, ["url", *FEATURE_COLUMNS, "target"])
     with pytest.raises(ValueError, match="both target classes"):
         models.logistic_coefficients(models.model_rows(df))
+
+
+def test_leave_one_out_predicts_each_row_once(spark):
+    # Made-up model rows: two separable classes, eight rows.
+    rows = [(f"u{i}", i % 2 * 5, 1, 0, 0, *([i % 2] + [0] * 9), i % 2) for i in range(8)]
+    df = spark.createDataFrame(rows, ["url", *FEATURE_COLUMNS, "target"])
+    pred = models.cross_val_predict(models.model_rows(df), models=("logistic",),
+                                    leave_one_out=True)
+    got = pred.collect()
+    assert sorted(r.url for r in got) == sorted(f"u{i}" for i in range(8))
+    assert len({r.fold for r in got}) == 8
+    assert all(r.prediction == r.label for r in got)
