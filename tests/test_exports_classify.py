@@ -80,3 +80,31 @@ def test_validation_sets_rows_aside(spark):
                    ("https://x/archives/3", "city_domain"),
                    ("https://x/archives/4", "company_size_domain"),
                    ("https://x/archives/5", "position_category_domain")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_company_name_matching_matches_python(spark, scale):
+    import unicodedata
+
+    from hirelake.sources.tables import Tables
+
+    t = Tables(spark, data_dir(scale))
+    got = {r.raw_name: (r.match_kind, r.company_id, r.candidates)
+           for r in exports.company_name_matching(spark, data_dir(scale)).collect()}
+    master = [(r.id, r.company_name) for r in t.company.collect()]
+
+    def key(s):
+        return unicodedata.normalize("NFC", s.strip()).casefold()
+
+    expected = {}
+    for raw in {r.company for r in t.posting_export.select("company").collect()}:
+        exact = [i for i, n in master if n == raw]
+        same = [i for i, n in master if key(n) == key(raw)]
+        if exact:
+            expected[raw] = ("exact", min(exact), len(same))
+        elif same:
+            expected[raw] = ("normalized", min(same), len(same))
+        else:
+            expected[raw] = ("none", None, 0)
+    assert got == expected
+    assert any(kind == "normalized" for kind, _, _ in got.values())
