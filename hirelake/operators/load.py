@@ -214,24 +214,27 @@ def number_rows(df: DataFrame, order: list[str], start: Column, id_col: str,
                 partitions: int | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` without a global sort into one task.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the sizes of the partitions before them (a table of one
-    row per partition).  The partitioned rows are checkpointed so both uses
-    see the same partitions, even after an executor is lost.
+    Rows are range-partitioned on the order, sorted within each partition and
+    checkpointed, so partitions and their row order are fixed even after an
+    executor is lost.  A row's number is the sizes of the partitions before
+    it (a table of one row per partition) plus its position in its own
+    partition, which ``monotonically_increasing_id`` gives without a shuffle.
     """
     spark = df.sparkSession
     shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    parted = parted.checkpoint(eager=True)
-    local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = parted.withColumn("_rn", F.row_number().over(local))
+    parted = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    # monotonically_increasing_id puts the partition index in the upper 31 bits.
+    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33) + 1
     sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (numbered.join(F.broadcast(offsets), "_pid")
-                    .withColumn(id_col, (start + F.col("_off") + F.col("_rn")).cast("long"))
-                    .drop("_pid", "_rn", "_off"))
+    return (parted.join(F.broadcast(offsets), "_pid")
+                  .withColumn(id_col, (start + F.col("_off") + local).cast("long"))
+                  .drop("_pid", "_pos", "_off"))
 
 
 def _max_id(df: DataFrame) -> Column:
