@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import glob
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.functions import html as page_html
 from hirelake.functions.rules import (city_class, company_size_class, employment_class,
                                       employment_input, position_category_class, skill_tags)
-from hirelake.operators import pages
+from hirelake.operators import exports, pages
+from hirelake.plans import pages as page_jobs
 from hirelake.sources.tables import DETAIL_PAGE, LISTING_PAGE
+from support import data_dir
 
 
 def listing(spark, rows):
@@ -156,3 +161,21 @@ def test_drop_fragment_merges_comment_links(spark):
     assert [r.url for r in sorted(links, key=lambda r: r.link_order)] == [
         "https://jobs.example.com/archives/1", "https://jobs.example.com/archives/2",
         "https://jobs.example.com/archives/4/"]
+
+
+def test_crawl_writes_one_csv_per_run_and_summaries(spark):
+    out = tempfile.mkdtemp(prefix="crawl-")
+    postings = page_jobs.crawl_to_postings(spark, data_dir("sf0.01"), out_dir=out)
+    runs = sorted(r.run_id for r in postings.select("run_id").distinct().collect())
+    files = sorted(glob.glob(f"{out}/csv/run_id=*/*.csv"))
+    assert [int(f.split("run_id=")[1].split("/")[0]) for f in files] == runs
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == (
+                "﻿회사명,직무/포지션,고용형태,근무지역(상세),근무지역(도시),근무기간,급여,요구스킬,스킬수,"
+                "기업규모,직무카테고리,공고URL")
+    summary = spark.read.parquet(f"{out}/summary/collection_summary")
+    expected = exports.collection_summary(postings)
+    assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
+    for name in ("top_values", "top_skill_tokens"):
+        assert spark.read.parquet(f"{out}/summary/{name}").count() > 0
