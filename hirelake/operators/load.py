@@ -262,7 +262,7 @@ def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame) -> DataFrame:
 
 def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFrame,
                    job_skill: DataFrame, crawl_log: DataFrame,
-                   loaded_at: dt.datetime) -> dict[str, DataFrame]:
+                   loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """New rows that merge cleaned export rows into the relational tables.
 
     Returns, per table, only the rows to append; existing rows never change.
@@ -270,9 +270,15 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     A url already stored keeps its row (smallest id when stored twice);
     a new url takes its earliest run's row.  Companies are matched on the
     trimmed stored name; unmatched names become new companies.  New ids
-    continue after the largest existing id; ``loaded_at`` stamps new rows.
+    continue after the largest existing id; ``loaded_at`` (by default the
+    batch's newest export time) stamps new rows.
     """
-    at = F.lit(loaded_at).cast("timestamp_ntz")
+    if loaded_at is None:
+        # The newest export time of the batch: a rerun stamps the same value.
+        at = F.coalesce(cleaned.select(F.max("exported_at")).scalar(),
+                        F.localtimestamp()).cast("timestamp_ntz")
+    else:
+        at = F.lit(loaded_at).cast("timestamp_ntz")
     rows = cleaned.filter(F.col("company").isNotNull() & F.col("url").isNotNull())
     first = rows.groupBy("url").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "url"]),
                                              F.struct("exported_at", "run_id")).alias("r"))
@@ -331,9 +337,3 @@ def merged_postings_view(job_posting: DataFrame) -> DataFrame:
             "employment_type", "city", "location", "duration", "salary", "skill_count",
             "created_at"]
     return p.join(best, ["url", "id"]).select(*cols)
-
-
-def now_local() -> dt.datetime:
-    """Wall-clock load time without a zone, to the second."""
-    return dt.datetime.now().replace(microsecond=0)
-

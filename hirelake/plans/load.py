@@ -101,7 +101,7 @@ def _merge_exports(spark: SparkSession, root: str, wh: Warehouse,
                    cleaned: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     before = wh.tables()
     new_rows = load.merge_postings(cleaned, before["company"], before["job_posting"],
-                                   before["job_skill"], before["crawl_log"], load.now_local())
+                                   before["job_skill"], before["crawl_log"])
     snap = wh.append(new_rows)
     return before, {n: load.read_snapshot_table(spark, snap, n) for n in RELATIONAL_TABLES}
 

@@ -144,3 +144,16 @@ def test_append_new_is_idempotent(spark):
     assert sorted(map(tuple, new.collect())) == [("u3", 3), ("u3", 3)]
     merged = existing.unionByName(new.distinct())
     assert load_ops.append_new(merged, batch, ["url"]).count() == 0
+
+
+def test_independent_loads_give_identical_tables(spark):
+    root = data_dir("odd")
+    snaps = []
+    for _ in range(2):
+        wh = load.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), root)
+        load.incremental_run_load(spark, root, warehouse=wh)
+        snaps.append({n: load_ops.read_snapshot_table(spark, wh.current(), n)
+                      for n in RELATIONAL_TABLES})
+    for n in RELATIONAL_TABLES:
+        a, b = snaps[0][n], snaps[1][n]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
