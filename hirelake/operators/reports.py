@@ -101,9 +101,12 @@ def distribution(job_posting: DataFrame, company: DataFrame, domains=None) -> Da
     known = _domain_frame(job_posting.sparkSession, domains)
     full = (g.join(F.broadcast(known), ["dimension", "value"], "full")
              .withColumn("postings", F.coalesce("postings", F.lit(0)).cast("long")))
-    total = joined.select(F.count(F.lit(1))).scalar()
-    return (full.select("dimension", "value", "postings",
-                        ratio_half_up("postings", total).alias("share_pct"))
+    # Each joined row gives exactly one value (NULL included) per dimension, so a
+    # dimension's counts sum to the joined row count: no second pass over the join.
+    total = F.sum("postings").over(Window.partitionBy("dimension"))
+    return (full.withColumn("_total", total)
+                .select("dimension", "value", "postings",
+                        ratio_half_up("postings", "_total").alias("share_pct"))
                 .orderBy("dimension", F.desc("postings"), F.asc_nulls_first("value")))
 
 
