@@ -148,6 +148,9 @@ def write_snapshot(tables: dict[str, DataFrame], path: str,
         written = spark.read.schema(SCHEMAS[name]).parquet(folder).limit(1).count() > 0
         # An append with no new rows adds no folder to the table.
         manifest[name] = list((base or {}).get(name, [])) + ([folder] if written else [])
+    for name, folders in (base or {}).items():
+        # Tables not written here keep their folders unchanged.
+        manifest.setdefault(name, list(folders))
     marker = spark.createDataFrame([(json.dumps(manifest, ensure_ascii=False),)], "manifest string")
     marker.coalesce(1).write.mode("errorifexists").text(f"{path}/{COMMIT_MARKER}")
     return path

@@ -63,6 +63,21 @@ class Warehouse:
         """Commit a snapshot made of the current folders plus these new rows."""
         return load.write_snapshot(new_rows, self.next_version(), base=self.folders())
 
+    def compact(self, min_folders: int = 8) -> str | None:
+        """Rewrite each table made of ``min_folders`` or more folders into one folder.
+
+        Rows are unchanged; other tables keep their folders.  Older folders
+        stay where they are (earlier snapshots still list them).  Returns the
+        new snapshot, or None when no table needed it.
+        """
+        folders = self.folders()
+        busy = {n: load.read_folders(self.spark, f, n) for n, f in folders.items()
+                if len(f) >= min_folders}
+        if not busy:
+            return None
+        rest = {n: f for n, f in folders.items() if n not in busy}
+        return load.write_snapshot(busy, self.next_version(), base=rest)
+
 
 def default_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, "warehouse"), root)

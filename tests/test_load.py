@@ -157,3 +157,22 @@ def test_independent_loads_give_identical_tables(spark):
     for n in RELATIONAL_TABLES:
         a, b = snaps[0][n], snaps[1][n]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_compaction_keeps_rows_and_merges_folders(spark):
+    root = data_dir("sf0.001")
+    wh = load.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), root)
+    extra = spark.createDataFrame([], Tables(spark, root).job_skill.schema)
+    for i in range(3):
+        rows = spark.createDataFrame([(900_000 + i, 1, f"새 기술 {i}")],
+                                     "id long, posting_id long, skill_name string")
+        wh.append({"job_skill": rows.unionByName(extra)})
+    before = {n: load_ops.read_folders(spark, f, n) for n, f in wh.folders().items()}
+    assert len(wh.folders()["job_skill"]) == 4
+    assert wh.compact(min_folders=8) is None
+    snap = wh.compact(min_folders=3)
+    after = load_ops.snapshot_manifest(spark, snap)
+    assert len(after["job_skill"]) == 1 and after["company"] == [f"{root}/company.parquet"]
+    for n in RELATIONAL_TABLES:
+        a = load_ops.read_snapshot_table(spark, snap, n)
+        assert a.exceptAll(before[n]).count() == 0 and before[n].exceptAll(a).count() == 0
