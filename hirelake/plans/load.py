@@ -57,7 +57,8 @@ class Warehouse:
         return {n: load.read_folders(self.spark, f, n) for n, f in self.folders().items()}
 
     def next_version(self) -> str:
-        return f"{self.base}/snapshots/{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        """A new snapshot folder; names sort in commit order (nanosecond clock first)."""
+        return f"{self.base}/snapshots/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def append(self, new_rows: dict[str, DataFrame]) -> str:
         """Commit a snapshot made of the current folders plus these new rows."""
