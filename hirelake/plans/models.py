@@ -29,9 +29,11 @@ def random_forest(spark: SparkSession, root: str) -> DataFrame:
     return models.random_forest(model_rows(spark, root))
 
 
-def cross_val_predict(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+def cross_val_predict(spark: SparkSession, root: str, folds: int = 5,
+                      leave_one_out: bool = False) -> DataFrame:
     """Held-out predictions of both models, k folds assigned by a hash of the url."""
-    return models.cross_val_predict(model_rows(spark, root), folds=folds)
+    return models.cross_val_predict(model_rows(spark, root), folds=folds,
+                                    leave_one_out=leave_one_out)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +42,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employment_classifier_study(spark: SparkSession, root: str, folds: int = 5,
-                                out_dir: str | None = None) -> DataFrame:
+                                out_dir: str | None = None,
+                                leave_one_out: bool = False) -> DataFrame:
     """Cross-validated scores, reports, confusion matrices and importances in one table.
 
     Held-out predictions are written once and every report is derived from
@@ -48,7 +51,8 @@ def employment_classifier_study(spark: SparkSession, root: str, folds: int = 5,
     """
     rows = model_rows(spark, root)
     out_dir = out_dir or new_work_dir(spark, "employment_classifier_study")
-    models.cross_val_predict(rows, folds=folds).write.parquet(f"{out_dir}/predictions")
+    models.cross_val_predict(rows, folds=folds, leave_one_out=leave_one_out) \
+        .write.parquet(f"{out_dir}/predictions")
     pred = spark.read.parquet(f"{out_dir}/predictions")
 
     def long(df: DataFrame, section: str, model: str, item: str, metrics: list[str]):
