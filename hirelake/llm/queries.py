@@ -12,7 +12,10 @@ from hirelake.llm.decontaminate import contamination_report
 from hirelake.llm.exact_dedup import exact_duplicates
 from hirelake.llm.language_id import language_report
 from hirelake.llm.mixing import mixture
+from hirelake.llm.personal_data import personal_data_report
+from hirelake.llm.secrets import secrets_report
 from hirelake.llm.tables import read_table
+from hirelake.llm.token_counts import default_vocabulary, ranked_scores, token_counts
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +36,18 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many words the mix of sources takes from it."""
     return mixture(read_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_report(read_table(spark, root, "documents"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets_report(read_table(spark, root, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers of tokens of every document under the vocabulary in TOKENIZER_DIR."""
+    return token_counts(read_table(spark, root, "documents"), ranked_scores(default_vocabulary()))
