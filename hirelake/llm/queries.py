@@ -12,6 +12,7 @@ from hirelake.llm.decontaminate import contamination_report
 from hirelake.llm.exact_dedup import exact_duplicates
 from hirelake.llm.language_id import language_report
 from hirelake.llm.mixing import mixture
+from hirelake.llm.near_dedup import near_duplicates
 from hirelake.llm.personal_data import personal_data_report
 from hirelake.llm.secrets import secrets_report
 from hirelake.llm.tables import read_table
@@ -51,3 +52,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Numbers of tokens of every document under the vocabulary in TOKENIZER_DIR."""
     return token_counts(read_table(spark, root, "documents"), ranked_scores(default_vocabulary()))
+
+
+def near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its group of near-duplicates and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, root, "documents"))
