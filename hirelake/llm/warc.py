@@ -21,8 +21,8 @@ from hirelake.llm.tables import written
 
 _END = "\r\n\r\n"
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)[ \t]*\r$", re.I | re.M)
-#: Offset ranges of each level as powers of two: 64 KiB, then 32 times as much each time.
-LEVELS = (16, 21, 26, 31, 36)
+#: Offset ranges of each level as powers of two: 64 KiB, then 128 times as much each time.
+LEVELS = (16, 23, 30, 37)
 
 
 def write_warc(pages: DataFrame, path: str, date: str, records_per_file: int = 2_000) -> None:
@@ -100,8 +100,8 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     for records in (original, replica):
         levels = [record_hashes(records)]
         for low, shift in zip((0, *LEVELS), LEVELS):
-            node = range_hashes(levels[-1], "offset" if low == 0 else "node", shift - low)
-            levels.append(written(node, "warc") if low == 0 else node)
+            position = "node" if low else "offset"
+            levels.append(written(range_hashes(levels[-1], position, shift - low), "warc"))
         trees.append(levels)
 
     suspects = None
@@ -112,8 +112,9 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
             sides = [side.select("*", up).join(suspects, ["file", "up"], "left_semi").drop("up")
                      for side in sides]
         a, b = sides[0], sides[1].withColumnRenamed("digest", "other")
-        suspects = (a.join(b, ["file", "node"], "full").filter(~F.col("digest").eqNullSafe(F.col("other")))
-                    .select("file", F.col("node").alias("up")))
+        suspects = written(
+            a.join(b, ["file", "node"], "full").filter(~F.col("digest").eqNullSafe(F.col("other")))
+            .select("file", F.col("node").alias("up")), "warc")
     at = F.shiftright("offset", LEVELS[0]).alias("up")
     left, right = (levels[0].select("*", at).join(suspects, ["file", "up"], "left_semi")
                    .select("file", "offset", F.struct("length", F.coalesce("digest", F.lit("")).alias("digest"))
