@@ -52,7 +52,11 @@ def clean_exports(export: DataFrame) -> DataFrame:
         "run_id", "exported_at",
         *[blank_as_null(c).alias(c) for c in TEXT_COLUMNS],
         split_skills(F.col("skills")).alias("skills"), "skill_count")
-    return nfc_column(cleaned, "company").distinct()
+    # An export repeats whole rows only, so any row of a (run, url) will do; and unlike a
+    # distinct over all columns, columns that nobody uses are never read.
+    once = cleaned.groupBy("run_id", "url").agg(
+        *[F.first(c).alias(c) for c in cleaned.columns if c not in ("run_id", "url")])
+    return nfc_column(once.select(*cleaned.columns), "company")
 
 
 def nfc_column(df: DataFrame, column: str) -> DataFrame:
@@ -84,13 +88,13 @@ def read_postings(export: DataFrame) -> DataFrame:
     return valid
 
 
-def latest_posting_values(cleaned: DataFrame) -> DataFrame:
-    """One row per url with the values of its latest run (greatest exported_at, run_id)."""
-    latest = F.max_by(F.struct(*CLEAN_COLUMNS), F.struct("exported_at", "run_id"))
+def latest_posting_values(cleaned: DataFrame, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+    """One row per url with the ``columns`` of its latest run (greatest exported_at, run_id)."""
+    latest = F.max_by(F.struct(*columns), F.struct("exported_at", "run_id"))
     g = cleaned.groupBy("url").agg(latest.alias("r"),
                                    F.count_distinct("run_id").alias("runs_seen"),
                                    F.min("exported_at").alias("first_exported_at"))
-    return g.select("url", *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS if c != "url"],
+    return g.select("url", *[F.col(f"r.{c}").alias(c) for c in columns if c != "url"],
                     "runs_seen", "first_exported_at")
 
 

@@ -27,6 +27,8 @@ SKILL_FLAGS = [
 SIZE_ORDINALS = {"스타트업": 1, "중소기업": 2, "중견기업": 3, "대기업": 4}
 UNLABELLED = "미분류"
 
+#: Columns of a posting that targets and features are made from.
+SOURCE_COLUMNS = ["employment_type", "skills", "skill_count", "company_size", "position_category", "city"]
 FEATURE_COLUMNS = ["skill_count", "size_ord", "category_code", "city_code"] + [
     c for c, _ in SKILL_FLAGS]
 

@@ -125,7 +125,7 @@ def constraint_audit(company: DataFrame, crawl_log: DataFrame, job_posting: Data
 
 def write_snapshot(tables: dict[str, DataFrame], path: str,
                    base: dict[str, list[str]] | None = None,
-                   partition_postings: bool = True) -> str:
+                   partition_postings: bool = True, issued: dict[str, int] | None = None) -> str:
     """Write tables as typed Parquet under ``path``, then commit a manifest.
 
     A snapshot's table is the union of the folders its manifest lists:
@@ -133,16 +133,20 @@ def write_snapshot(tables: dict[str, DataFrame], path: str,
     referenced, never copied or changed) plus the folder written here.  An
     append therefore writes only its new rows.  ``job_posting`` is
     partitioned by crawl run; each task writes its own files per run, so a
-    busy run is spread over many tasks.  The manifest is the commit marker,
-    written last.
+    busy run is spread over many tasks and small runs get one file.  The manifest
+    is the commit marker, written last.  It also keeps the highest id ever given
+    out in each table (``issued`` and the ids written here), so that ids of
+    deleted rows are not used again.
     """
     manifest: dict[str, list[str]] = {}
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
-        writer = typed.write.mode("errorifexists")
         if name == "job_posting" and partition_postings:
-            writer = writer.partitionBy("crawl_log_id")
+            writer = typed.hint("rebalance", "crawl_log_id").write.partitionBy("crawl_log_id")
+        else:
+            writer = typed.write
+        writer = writer.mode("errorifexists")
         folder = f"{path}/{name}.parquet"
         writer.parquet(folder)
         written = spark.read.schema(SCHEMAS[name]).parquet(folder).limit(1).count() > 0
@@ -151,15 +155,31 @@ def write_snapshot(tables: dict[str, DataFrame], path: str,
     for name, folders in (base or {}).items():
         # Tables not written here keep their folders unchanged.
         manifest.setdefault(name, list(folders))
-    marker = spark.createDataFrame([(json.dumps(manifest, ensure_ascii=False),)], "manifest string")
+    new = highest_ids({n: read_folders(spark, [f"{path}/{n}.parquet"], n) for n in tables})
+    top = {n: max(new.get(n, 0), (issued or {}).get(n, 0)) for n in {*new, *(issued or {})}}
+    text = json.dumps({"tables": manifest, "issued": top}, ensure_ascii=False)
+    marker = spark.createDataFrame([(text,)], "manifest string")
     marker.coalesce(1).write.mode("errorifexists").text(f"{path}/{COMMIT_MARKER}")
     return path
 
 
+def highest_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The largest id in each table, 0 if it is empty."""
+    return {n: df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for n, df in tables.items()}
+
+
+def _manifest(spark: SparkSession, path: str) -> dict:
+    return json.loads("".join(r["value"] for r in spark.read.text(f"{path}/{COMMIT_MARKER}").collect()))
+
+
 def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Folders of each table of a committed snapshot."""
-    lines = [r["value"] for r in spark.read.text(f"{path}/{COMMIT_MARKER}").collect()]
-    return json.loads("".join(lines))
+    return _manifest(spark, path)["tables"]
+
+
+def issued_ids(spark: SparkSession, path: str) -> dict[str, int]:
+    """Highest id ever given out in each table up to a committed snapshot."""
+    return _manifest(spark, path)["issued"]
 
 
 def read_folders(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
@@ -240,21 +260,31 @@ def number_rows(df: DataFrame, order: list[str], start: Column, id_col: str,
                   .drop("_pid", "_pos", "_off"))
 
 
-def _max_id(df: DataFrame) -> Column:
-    return F.coalesce(df.select(F.max("id")).scalar(), F.lit(0)).cast("long")
+def _max_id(df: DataFrame, issued: int = 0, children: DataFrame | None = None, key: str = "id") -> Column:
+    """The highest id in use, given out before, or still referred to by ``children[key]``."""
+    top = [df.select(F.max("id")).scalar()] + ([children.select(F.max(key)).scalar()] if children else [])
+    return F.greatest(F.lit(issued), F.lit(0), *top).cast("long")
 
 
 # ----------------------------------------------------------------- runs and merges
 
 
-def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame) -> DataFrame:
-    """Crawl-log rows for export runs not yet logged."""
+def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Crawl-log rows for export runs not yet logged.
+
+    ``runs`` (run_id, exported_at) lists all runs of the batch; those without a
+    posting are logged as failed, so they are not tried again.
+    """
     logged = crawl_log.select(F.col("id").alias("run_id")).distinct()
     new = cleaned.join(logged, "run_id", "left_anti")
     missing_size = F.coalesce(F.col("company_size").isNull(), F.lit(True))
     g = new.groupBy("run_id").agg(F.min("exported_at").alias("crawled_at"),
                                   F.count(F.lit(1)).alias("n"),
                                   F.max(missing_size.cast("int")).alias("partial"))
+    if runs is not None:
+        g = (runs.join(logged, "run_id", "left_anti").join(g, "run_id", "left")
+                 .select("run_id", F.coalesce("crawled_at", "exported_at").alias("crawled_at"),
+                         F.coalesce("n", F.lit(0)).alias("n"), "partial"))
     status = (F.when(F.col("n") == 0, F.lit("failed"))
                .when(F.col("partial") == 1, F.lit("partial")).otherwise(F.lit("success")))
     pages = ((F.col("n") + POSTINGS_PER_PAGE - 1) / POSTINGS_PER_PAGE).cast("long")
@@ -265,7 +295,8 @@ def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame) -> DataFrame:
 
 def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFrame,
                    job_skill: DataFrame, crawl_log: DataFrame,
-                   loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                   loaded_at: dt.datetime | None = None, runs: DataFrame | None = None,
+                   issued: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """New rows that merge cleaned export rows into the relational tables.
 
     Returns, per table, only the rows to append; existing rows never change.
@@ -273,9 +304,11 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     A url already stored keeps its row (smallest id when stored twice);
     a new url takes its earliest run's row.  Companies are matched on the
     trimmed stored name; unmatched names become new companies.  New ids
-    continue after the largest existing id; ``loaded_at`` (by default the
+    continue after the largest id in use, referred to or ``issued`` before;
+    ``runs`` lists the batch's runs; ``loaded_at`` (by default the
     batch's newest export time) stamps new rows.
     """
+    issued = issued or {}
     if loaded_at is None:
         # The newest export time of the batch: a rerun stamps the same value.
         at = F.coalesce(cleaned.select(F.max("exported_at")).scalar(),
@@ -302,13 +335,13 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     fresh = number_rows(fresh_names.select(
         F.col("company").alias("company_name"),
         F.coalesce(F.col("_s.company_size"), F.lit(DEFAULT_COMPANY_SIZE)).alias("company_size")),
-        ["company_name"], _max_id(company), "id")
+        ["company_name"], _max_id(company, issued.get("company", 0), job_posting, "company_id"), "id")
     fresh_companies = fresh.select("id", "company_name", "company_size", at.alias("created_at"))
 
     resolved = (new.join(fresh_companies.select(F.col("company_name").alias("company"),
                                                 F.col("id").alias("_new_cid")), "company", "left")
                    .withColumn("company_id", F.coalesce("company_id", "_new_cid")))
-    numbered = number_rows(resolved, ["url"], _max_id(job_posting), "id")
+    numbered = number_rows(resolved, ["url"], _max_id(job_posting, issued.get("job_posting", 0), job_skill, "posting_id"), "id")
     new_postings = numbered.select(
         "id", "company_id", F.col("run_id").alias("crawl_log_id"), "position",
         F.coalesce("position_category", F.lit(DEFAULT_POSITION_CATEGORY)).alias("position_category"),
@@ -316,11 +349,11 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
         F.coalesce("skill_count", F.lit(0)).alias("skill_count"), "url", at.alias("created_at"))
     skills = numbered.select(F.col("id").alias("posting_id"),
                              F.explode(F.array_distinct("skills")).alias("skill_name"))
-    new_skills = number_rows(skills, ["posting_id", "skill_name"], _max_id(job_skill), "id") \
+    new_skills = number_rows(skills, ["posting_id", "skill_name"], _max_id(job_skill, issued.get("job_skill", 0)), "id") \
         .select("id", "posting_id", "skill_name")
-    runs = run_log_rows(cleaned, crawl_log)
+    log = run_log_rows(cleaned, crawl_log, runs)
     return {"company": fresh_companies, "job_posting": new_postings, "job_skill": new_skills,
-            "crawl_log": runs}
+            "crawl_log": log}
 
 
 def append_new(existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:

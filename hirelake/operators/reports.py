@@ -244,24 +244,15 @@ def skill_pair_cooccurrence(job_posting: DataFrame, job_skill: DataFrame) -> Dat
              .orderBy("position_category", "pair_rank", "skill_a", "skill_b"))
 
 
-def approx_skill_demand(job_skill: DataFrame, job_posting: DataFrame, rsd: float = 0.01,
-                        exact_below: int = 100_000) -> DataFrame:
-    """Skill demand with sketched distinct posting counts for the largest skills.
-
-    One pass builds a HyperLogLog++ sketch per skill (relative error ``rsd``)
-    instead of shuffling every (skill, posting) pair.  Skills whose estimate
-    is under ``exact_below`` are then counted exactly over their own rows
-    only: for small counts a single register collision would move the
-    rounded share by more than the sketch's error.  The denominator stays
-    exact.
+def approx_skill_demand(job_skill: DataFrame, job_posting: DataFrame, log2_entries: int = 16) -> DataFrame:
+    """Skill demand with sketched distinct posting counts.
+
+    One pass builds a theta sketch per skill instead of shuffling every (skill,
+    posting) pair.  A sketch holds 2 ** ``log2_entries`` hashes: it is exact until
+    it is full, and off by about 0.4% from there.  The denominator stays exact.
     """
-    est = job_skill.groupBy("skill_name").agg(
-        F.approx_count_distinct("posting_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("skill_name")
-    exact = (job_skill.join(small, "skill_name", "left_semi")
-                      .groupBy("skill_name").agg(F.count_distinct("posting_id").alias("_exact")))
-    counts = est.join(exact, "skill_name", "left").select(
-        "skill_name", F.coalesce("_exact", "_est").alias("posting_count"))
+    sketch = F.theta_sketch_agg("posting_id", log2_entries)
+    counts = job_skill.groupBy("skill_name").agg(F.theta_sketch_estimate(sketch).alias("posting_count"))
     total = posting_total(job_posting)
     w = Window.orderBy(F.desc("posting_count"))
     return (counts.withColumn("demand_rate_pct", ratio_half_up("posting_count", total))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import evaluation, exports, features
 from hirelake.plans.marts import _mean, _pct
+from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
 
 
@@ -19,8 +20,13 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_posting_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, cleaned and valid postings of the export (invalid rows set aside)."""
-    return exports.read_postings(Tables(spark, root).posting_export)
+    """Typed, cleaned and valid postings of the export.
+
+    Invalid rows are written with their ``failed_rule`` to the shared work folder.
+    """
+    valid, rejected = exports.validate_exports(_cleaned(spark, root))
+    rejected.write.parquet(new_work_dir(spark, "rejected_postings"))
+    return valid
 
 
 def export_rejections(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +73,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return exports.latest_posting_values(_cleaned(spark, root))
+    return exports.latest_posting_values(_cleaned(spark, root), features.SOURCE_COLUMNS)
 
 
 def binary_target(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hirelake.operators import exports, load
 from hirelake.plans import pages as page_jobs
 from hirelake.sources import csv as export_csv
-from hirelake.sources.storage import new_work_dir
+from hirelake.sources.storage import if_present, new_work_dir
 from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables
 
 
@@ -34,12 +34,10 @@ class Warehouse:
 
     def current(self) -> str | None:
         """Folder of the newest committed snapshot, or None before the first commit."""
-        try:
-            marks = self.spark.read.text(f"{self.base}/snapshots/*/{load.COMMIT_MARKER}")
-            files = [r["f"] for r in marks.select(F.input_file_name().alias("f"))
-                     .distinct().collect()]
-        except Exception:
+        marks = if_present(lambda: self.spark.read.text(f"{self.base}/snapshots/*/{load.COMMIT_MARKER}"))
+        if marks is None:
             return None
+        files = [r["f"] for r in marks.select(F.input_file_name().alias("f")).distinct().collect()]
         if not files:
             return None
         # One marker per committed snapshot; version names sort by time.
@@ -53,6 +51,11 @@ class Warehouse:
             return {n: [f"{root}/{n}.parquet"] for n in RELATIONAL_TABLES}
         return load.snapshot_manifest(self.spark, snap)
 
+    def issued(self) -> dict[str, int]:
+        """Highest id ever given out in each table, deleted rows included."""
+        snap = self.current()
+        return {} if snap is None else load.issued_ids(self.spark, snap)
+
     def tables(self) -> dict[str, DataFrame]:
         return {n: load.read_folders(self.spark, f, n) for n, f in self.folders().items()}
 
@@ -62,7 +65,7 @@ class Warehouse:
 
     def append(self, new_rows: dict[str, DataFrame]) -> str:
         """Commit a snapshot made of the current folders plus these new rows."""
-        return load.write_snapshot(new_rows, self.next_version(), base=self.folders())
+        return load.write_snapshot(new_rows, self.next_version(), base=self.folders(), issued=self.issued())
 
     def compact(self, min_folders: int = 8) -> str | None:
         """Rewrite each table made of ``min_folders`` or more folders into one folder.
@@ -77,7 +80,7 @@ class Warehouse:
         if not busy:
             return None
         rest = {n: f for n, f in folders.items() if n not in busy}
-        return load.write_snapshot(busy, self.next_version(), base=rest)
+        return load.write_snapshot(busy, self.next_version(), base=rest, issued=self.issued())
 
 
 def default_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -100,7 +103,7 @@ def cascade_delete(spark: SparkSession, root: str, company_ids: list[int] | None
     before = {n: getattr(t, n) for n in RELATIONAL_TABLES}
     after = load.cascade_delete(*[before[n] for n in RELATIONAL_TABLES], company_ids=company_ids)
     out_dir = out_dir or new_work_dir(spark, "cascade_delete")
-    load.write_snapshot(after, out_dir)
+    load.write_snapshot(after, out_dir, issued=load.highest_ids(before))
     reopened = {n: load.read_snapshot_table(spark, out_dir, n) for n in RELATIONAL_TABLES}
     return load.delete_report(before, reopened)
 
@@ -114,10 +117,12 @@ def relational_snapshot(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def _merge_exports(spark: SparkSession, root: str, wh: Warehouse,
-                   cleaned: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+                   cleaned: DataFrame, runs: DataFrame | None = None,
+                   ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     before = wh.tables()
     new_rows = load.merge_postings(cleaned, before["company"], before["job_posting"],
-                                   before["job_skill"], before["crawl_log"])
+                                   before["job_skill"], before["crawl_log"],
+                                   runs=runs, issued=wh.issued())
     snap = wh.append(new_rows)
     return before, {n: load.read_snapshot_table(spark, snap, n) for n in RELATIONAL_TABLES}
 
@@ -135,8 +140,9 @@ def incremental_run_load(spark: SparkSession, root: str,
                          warehouse: Warehouse | None = None) -> DataFrame:
     """Log and load export runs absent from crawl_log; return the new log rows."""
     wh = warehouse or default_warehouse(spark, root)
-    cleaned = exports.clean_exports(Tables(spark, root).posting_export)
-    before, after = _merge_exports(spark, root, wh, cleaned)
+    logged = wh.tables()["crawl_log"].select(F.col("id").alias("run_id")).distinct()
+    fresh = Tables(spark, root).posting_export.join(logged, "run_id", "left_anti")
+    before, after = _merge_exports(spark, root, wh, exports.clean_exports(fresh))
     old = before["crawl_log"].select("id").distinct()
     return after["crawl_log"].join(old, "id", "left_anti").orderBy("id")
 
@@ -154,11 +160,14 @@ def end_to_end_refresh(spark: SparkSession, root: str,
     wh = warehouse or default_warehouse(spark, root)
     t = Tables(spark, root)
     current = wh.tables()
-    # One row per crawl run: small enough to broadcast, so page HTML is never shuffled.
-    logged = F.broadcast(current["crawl_log"].select(F.col("id").alias("run_id")).distinct())
-    listing = t.listing_page.join(logged, "run_id", "left_anti")
-    detail = t.detail_page.join(logged, "run_id", "left_anti")
     work = new_work_dir(spark, "end_to_end_refresh")
+    # The few new runs, stored: Spark then knows their size and need not shuffle page HTML.
+    logged = current["crawl_log"].select(F.col("id").alias("run_id")).distinct()
+    (t.listing_page.select("run_id").distinct().join(logged, "run_id", "left_anti")
+     .write.parquet(f"{work}/new_runs"))
+    new_runs = spark.read.schema("run_id long").parquet(f"{work}/new_runs")
+    listing = t.listing_page.join(new_runs, "run_id", "left_semi")
+    detail = t.detail_page.join(new_runs, "run_id", "left_semi")
     records = page_jobs.crawl_postings(listing, detail)
     records.write.mode("errorifexists").parquet(f"{work}/postings")
     stored = spark.read.parquet(f"{work}/postings")
@@ -167,7 +176,7 @@ def end_to_end_refresh(spark: SparkSession, root: str,
     as_export = stored.join(runs, "run_id").withColumn(
         "skills", F.array_join("skills", export_csv.SKILL_SEPARATOR))
     cleaned = exports.clean_exports(as_export)
-    _merge_exports(spark, root, wh, cleaned)
+    _merge_exports(spark, root, wh, cleaned, runs)
     publish_views(spark, wh.folders())
     return spark.table("mart_skill_demand")
 

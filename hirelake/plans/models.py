@@ -16,7 +16,7 @@ from hirelake.sources.tables import Tables
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     cleaned = exports.clean_exports(Tables(spark, root).posting_export)
-    return models.model_rows(features.feature_matrix(exports.latest_posting_values(cleaned)))
+    return models.model_rows(features.feature_matrix(exports.latest_posting_values(cleaned, features.SOURCE_COLUMNS)))
 
 
 def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:

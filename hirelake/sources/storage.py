@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,6 +31,16 @@ def shared_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or None if its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/hirelake/{job}/{uuid.uuid4().hex}"

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from hirelake.sources.storage import if_present
 from hirelake.operators import pages
 
 # Ship this module by value so executors need not have the package installed.
@@ -145,10 +146,7 @@ class BatchTable:
 
     def _commits(self) -> DataFrame | None:
         schema = "committed boolean, batch_id long, attempt string"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/commits")
-        except Exception:
-            return None
+        return if_present(lambda: self.spark.read.schema(schema).parquet(f"{self.path}/commits"))
 
     def committed(self, batch_id: int) -> bool:
         c = self._commits()

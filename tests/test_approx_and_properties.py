@@ -27,16 +27,14 @@ def test_approx_skill_demand_within_five_percent(spark, scale):
 
 
 def test_sketched_counts_stay_within_error(spark):
-    # Made-up skill rows: every skill is large enough to keep its sketched count.
+    # Made-up skill rows: one skill on 1.2 million postings, another on ten.
     t = Tables(spark, data_dir("sf0.01"))
-    rows = spark.range(0, 200_000).select(
-        F.col("id"), (F.col("id") % 150_000).alias("posting_id"),
-        F.when(F.col("id") % 2 == 0, F.lit("SQL")).otherwise(F.lit("Python")).alias("skill_name"))
-    exact = {r.skill_name: r.n for r in rows.groupBy("skill_name")
-             .agg(F.count_distinct("posting_id").alias("n")).collect()}
-    approx = reports.approx_skill_demand(rows, t.job_posting, exact_below=1000).collect()
-    for r in approx:
-        assert abs(r.posting_count - exact[r.skill_name]) <= 0.05 * exact[r.skill_name]
+    rows = spark.range(1_500_000).select(
+        "id", (F.col("id") % 1_200_000).alias("posting_id"), F.lit("SQL").alias("skill_name")).union(
+        spark.range(10).select("id", "id", F.lit("Python")))
+    approx = {r.skill_name: r.posting_count for r in reports.approx_skill_demand(rows, t.job_posting).collect()}
+    assert approx["Python"] == 10
+    assert abs(approx["SQL"] - 1_200_000) <= 0.05 * 1_200_000
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])

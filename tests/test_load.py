@@ -176,3 +176,41 @@ def test_compaction_keeps_rows_and_merges_folders(spark):
     for n in RELATIONAL_TABLES:
         a = load_ops.read_snapshot_table(spark, snap, n)
         assert a.exceptAll(before[n]).count() == 0 and before[n].exceptAll(a).count() == 0
+
+
+def test_unreadable_history_stops_a_load(spark, tmp_path):
+    wh = load.Warehouse(spark, str(tmp_path), data_dir("sf0.001"))
+    assert wh.current() is None
+    with pytest.raises(Exception, match="no such scheme|No FileSystem|UnsupportedFileSystem"):
+        load.Warehouse(spark, "nosuchscheme://store", data_dir("sf0.001")).current()
+
+
+def test_ids_of_deleted_rows_are_not_used_again(spark, tmp_path):
+    root = data_dir("sf0.001")
+    wh = load.Warehouse(spark, str(tmp_path), root)
+    load.load_postings_to_tables(spark, root, wh)
+    tables = wh.tables()
+    top = tables["job_posting"].agg({"id": "max"}).first()[0]
+    left = tables | {"job_posting": tables["job_posting"].filter(f"id < {top}"),
+                     "job_skill": tables["job_skill"].filter(f"posting_id < {top}")}
+    load_ops.write_snapshot(left, wh.next_version(), issued=wh.issued())
+    load.load_postings_to_tables(spark, root, wh)
+    ids = [r.id for r in wh.tables()["job_posting"].select("id").collect()]
+    assert top not in ids and max(ids) > top
+
+
+def test_logged_runs_add_no_postings(spark, tmp_path):
+    root = data_dir("sf0.001")
+    wh = load.Warehouse(spark, str(tmp_path), root)
+    assert load.incremental_run_load(spark, root, wh).count() > 0
+    before = wh.tables()["job_posting"].count()
+    assert load.incremental_run_load(spark, root, wh).count() == 0
+    assert wh.tables()["job_posting"].count() == before
+
+
+def test_runs_without_postings_are_logged_as_failed(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    # A made-up run of which no page could be read.
+    runs = spark.sql("SELECT 990099L AS run_id, TIMESTAMP_NTZ '2026-06-01 00:00:00' AS exported_at")
+    log = load_ops.run_log_rows(exports.clean_exports(t.posting_export.limit(0)), t.crawl_log, runs).collect()
+    assert [(r.id, r.status, r.total_rows) for r in log] == [(990099, "failed", 0)]
