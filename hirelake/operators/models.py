@@ -11,6 +11,7 @@ on each training fold, so a held-out row never influences its own model.
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -135,11 +136,23 @@ def cross_val_predict(rows: DataFrame, folds: int = 5, models=("logistic", "rand
     else:
         rows = rows.withColumn("fold", fold_of("url", folds))
 
+    # Rows by fold and class, counted once: what a training set holds is all less its fold.
+    sizes = {(r["fold"], r[LABEL]): r["count"] for r in rows.groupBy("fold", LABEL).count().collect()}
+    whole = Counter()
+    for (_, label), size in sizes.items():
+        whole[label] += size
+
     def fit_one(task):
         k, name = task
         test = rows.filter(F.col("fold") == k)
-        train = with_class_weights(rows.filter(F.col("fold") != k).drop(WEIGHT), LABEL, WEIGHT)
-        n = require_two_classes(train)
+        held = {label: size - sizes.get((k, label), 0) for label, size in whole.items()}
+        held = {label: size for label, size in held.items() if size}
+        if len(held) < 2:
+            raise ValueError(f"need both target classes to fit a classifier; found {len(held)}")
+        n = sum(held.values())
+        weight = F.element_at(F.create_map(*[F.lit(x) for label, size in held.items()
+                                             for x in (label, n / (len(held) * size))]), F.col(LABEL))
+        train = rows.filter(F.col("fold") != k).withColumn(WEIGHT, weight)
         est = (logistic_estimator(n, max_iter=200, tol=1e-8) if name == "logistic"
                else forest_estimator(trees))
         return _predict(est.fit(train), test, name).withColumn("fold", F.lit(k))

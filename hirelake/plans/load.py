@@ -237,29 +237,42 @@ MART_VIEW_SQL = {
 }
 
 
-def register_table_views(spark: SparkSession, folders: dict[str, list[str]]) -> None:
+def register_table_views(spark: SparkSession, folders: dict[str, list[str]],
+                         database: str | None = None) -> None:
     """Name each relational table as a view over its folders that re-lists files per query."""
     for name in RELATIONAL_TABLES:
-        if not folders[name]:
-            spark.createDataFrame([], SCHEMAS[name]).createOrReplaceTempView(name)
-            continue
-        cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
-                         for f in SCHEMAS[name].fields)
-        parts = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{f}`" for f in folders[name])
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {parts}")
+        fields = SCHEMAS[name].fields
+        cols = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        parts = (" UNION ALL ".join(f"SELECT {cols} FROM parquet.`{f}`" for f in folders[name])
+                 or f"SELECT {nothing} WHERE false")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {parts}" if database is None
+                  else f"CREATE OR REPLACE VIEW {database}.{name} AS {parts}")
 
 
-def publish_views(spark: SparkSession, folders: dict[str, list[str]]) -> list[str]:
-    register_table_views(spark, folders)
+def publish_views(spark: SparkSession, folders: dict[str, list[str]],
+                  database: str | None = None) -> list[str]:
+    """Create the table and mart views; returns the names of the marts.
+
+    With a ``database`` of the catalog they are stored there and outlive the
+    session.  Otherwise they are temporary views of this session.
+    """
+    register_table_views(spark, folders, database)
+    if database is None:
+        for name, sql in MART_VIEW_SQL.items():
+            spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
+        return list(MART_VIEW_SQL)
+    # Named here, the tables are those of the database, whatever temporary views exist.
+    tables = ", ".join(f"{n} AS (SELECT * FROM {database}.{n})" for n in RELATIONAL_TABLES)
     for name, sql in MART_VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
-    return list(MART_VIEW_SQL)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS WITH {tables} {sql}")
+    return [f"{database}.{name}" for name in MART_VIEW_SQL]
 
 
-def publish_mart_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the five mart views and report how many rows each returns now."""
+def publish_mart_views(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Publish the five mart views and report how many rows each returns now."""
     base = root.rstrip("/")
-    names = publish_views(spark, {n: [f"{base}/{n}.parquet"] for n in RELATIONAL_TABLES})
+    names = publish_views(spark, {n: [f"{base}/{n}.parquet"] for n in RELATIONAL_TABLES}, database)
     counts = [spark.table(n).select(F.lit(n).alias("view_name"),
                                     F.count(F.lit(1)).alias("row_count")) for n in names]
     out = counts[0]

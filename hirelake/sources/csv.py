@@ -9,6 +9,8 @@ crawl run, under ``run_id=<id>/`` folders.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,25 +60,32 @@ def write_posting_csv(postings: DataFrame, path: str) -> None:
         .mode("errorifexists").csv(path))
 
 
-def read_posting_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read exports written by :func:`write_posting_csv` as strings, NULL as empty."""
+def read_posting_csv_files(spark: SparkSession, path: str, run_id: int | None = None) -> DataFrame:
+    """Read crawler exports as strings, NULL as empty.
+
+    Folders written by :func:`write_posting_csv` name each file's run; for files
+    outside such folders, ``run_id`` says which run wrote them.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in EXPORT_COLUMNS])
     opts = {k: v for k, v in _READ_OPTIONS.items() if v is not None}
     df = spark.read.schema(schema).options(**opts).csv(path)
-    return df.select(F.col("run_id").cast("long").alias("run_id"),
+    run = F.col("run_id") if run_id is None else F.lit(run_id)
+    return df.select(run.cast("long").alias("run_id"),
                      *[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in EXPORT_COLUMNS])
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, run_id: int | None = None,
+                    exported_at: datetime | None = None) -> DataFrame:
     """Crawler CSV files as export-table rows, ready for cleaning and validation.
 
-    Empty fields become NULL, the skill count is parsed as an integer and
-    ``exported_at`` is left NULL, since the files do not carry it.
+    Empty fields become NULL and the skill count is parsed as an integer.  The
+    files carry neither their run nor their time: ``run_id`` is needed for files
+    outside ``run_id=<id>/`` folders, and ``exported_at`` is NULL unless given.
     """
-    raw = read_posting_csv_files(spark, path)
+    raw = read_posting_csv_files(spark, path, run_id)
     cols = [F.when(F.col(n) != "", F.col(n)).alias(n) for n, _ in EXPORT_COLUMNS]
     typed = raw.select("run_id", *cols)
     return typed.select(
-        "run_id", F.lit(None).cast("timestamp_ntz").alias("exported_at"),
+        "run_id", F.lit(exported_at).cast("timestamp_ntz").alias("exported_at"),
         *[F.col(n).try_cast("int").alias(n) if n == "skill_count" else F.col(n)
           for n, _ in EXPORT_COLUMNS])

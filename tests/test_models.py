@@ -87,3 +87,29 @@ def test_leave_one_out_predicts_each_row_once(spark):
     assert sorted(r.url for r in got) == sorted(f"u{i}" for i in range(8))
     assert len({r.fold for r in got}) == 8
     assert all(r.prediction == r.label for r in got)
+
+
+def test_forest_does_not_depend_on_partitioning(spark):
+    # Made-up model rows: the target is 1 for postings with five skills.
+    rows = [(f"u{i}", i % 2 * 5, i % 3, i % 4, i % 5, *([i % 2] + [0] * 9), i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, ["url", *FEATURE_COLUMNS, "target"])
+    one, four = ({r.url: r for r in models.random_forest(models.model_rows(df.repartition(n))).collect()}
+                 for n in (1, 4))
+    assert one == four and len(one) == 60
+    assert all(r.prediction == r.label == (r.probability > 0.5) for r in one.values())
+
+
+def test_study_reports_its_own_predictions(spark, tmp_path):
+    study = model_jobs.employment_classifier_study(spark, data_dir("sf0.01"), folds=2, out_dir=str(tmp_path))
+    values = {(r.section, r.model, r.item, r.metric): r.value for r in study.collect()}
+    predictions = spark.read.parquet(f"{tmp_path}/predictions").collect()
+    for model in ("logistic", "random_forest"):
+        pairs = [(r.label, r.prediction) for r in predictions if r.model == model]
+        for label in (0, 1):
+            for guess in (0, 1):
+                assert values["confusion_matrix", model, f"{label}->{guess}", "rows"] == pairs.count((label, guess))
+        right, guessed = pairs.count((1, 1)), sum(guess for _, guess in pairs)
+        assert values["classification_report", model, "1", "precision"] == pytest.approx(right / max(guessed, 1))
+        assert values["cv_score", model, model, "folds"] == 2
+    ranks = sorted(v for k, v in values.items() if k[3] == "importance_rank")
+    assert ranks == list(range(1, 13))
