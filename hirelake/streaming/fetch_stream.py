@@ -6,8 +6,8 @@ the last committed micro-batch without losing or repeating rows:
 
 * ``detail_parse`` is stateless and writes to Spark's file sink, whose
   commit log makes the output exactly-once;
-* ``first_seen_urls`` keeps one "seen" flag per url in the state store
-  (``applyInPandasWithState``);
+* ``first_seen_urls`` keeps each url's first fetch in the state store and
+  appends the urls new to a micro-batch to a :class:`BatchTable`;
 * ``fetch_status_hourly``, ``skill_mentions_daily`` and ``run_progress``
   append each micro-batch's partial counts or de-duplicated facts to a
   :class:`BatchTable` (idempotent per batch id) and aggregate that table,
@@ -20,22 +20,15 @@ the last committed micro-batch without losing or repeating rows:
 
 from __future__ import annotations
 
-import sys
 import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hirelake.sources.storage import if_present
 from hirelake.operators import pages
 
-# Ship this module by value so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LATENESS_HOURS = 72
 
 
@@ -61,27 +54,20 @@ FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType()),
     T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("http_status", T.IntegerType())])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_fetch(key, batches, state):
-    """Emit a url's earliest fetch the first time the url appears; remember it."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["fetch_id"].idxmin()]
-            if best is None or row["fetch_id"] < best["fetch_id"]:
-                best = row
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame([best])[[f.name for f in FIRST_SEEN_SCHEMA.fields]]
 
 
 def first_seen_urls(fetches: DataFrame) -> DataFrame:
-    rows = fetches.select("url", "fetch_id", "run_id", "fetched_at", "http_status")
-    return rows.groupBy("url").applyInPandasWithState(
-        _first_fetch, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    """The earliest fetch of each url, in the micro-batch that first brings the url.
+
+    For update mode, which returns every url of a batch.  All rows of a batch
+    share one current time, also when it is replayed, so a url is new where the
+    time it was first seen at is the present one.
+    """
+    first = {c: F.min_by(c, "fetch_id").alias(c) for c in ("run_id", "fetched_at", "http_status")}
+    return (fetches.withColumn("now", F.current_timestamp()).groupBy("url")
+            .agg(F.min("fetch_id").alias("fetch_id"), *first.values(),
+                 F.min("now").alias("seen_at"))
+            .filter(F.col("seen_at") == F.current_timestamp()).drop("seen_at"))
 
 
 def hourly_partials(fetches: DataFrame) -> DataFrame:

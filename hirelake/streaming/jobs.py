@@ -53,15 +53,22 @@ def stream_detail_parse(spark: SparkSession, root: str, out_dir: str | None = No
 def start_first_seen_urls(spark: SparkSession, root: str, out_dir: str,
                           available_now: bool = False, max_files: int | None = None):
     seen = fs.first_seen_urls(_fetches(spark, root, max_files))
-    return _writer(seen, out_dir, available_now).format("parquet") \
-        .start(f"{out_dir}/output")
+    table = fs.BatchTable(spark, f"{out_dir}/first_seen")
+
+    def per_batch(df, batch_id):
+        if table.committed(batch_id):  # a replay, which must still bring the state forward
+            df.write.format("noop").mode("overwrite").save()
+        else:
+            table.write(df, batch_id)
+
+    return _writer(seen, out_dir, available_now, "update").foreachBatch(per_batch).start()
 
 
 def stream_first_seen_urls(spark: SparkSession, root: str, out_dir: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "stream_first_seen_urls")
     _finish(start_first_seen_urls(spark, root, out_dir, True, max_files))
-    return spark.read.schema(fs.FIRST_SEEN_SCHEMA).parquet(f"{out_dir}/output")
+    return fs.BatchTable(spark, f"{out_dir}/first_seen").read(fs.FIRST_SEEN_SCHEMA)
 
 
 # ----------------------------------------------------------------- hourly status
