@@ -46,11 +46,15 @@ def split_skills(joined) -> F.Column:
         F.filter(items, lambda x: x != ""))
 
 
-def clean_exports(export: DataFrame) -> DataFrame:
-    """Cleaned export rows, each (run, url) once; keeps ``exported_at``."""
+def clean_exports(export: DataFrame, clean_url: bool = True) -> DataFrame:
+    """Cleaned export rows, each (run, url) once; keeps ``exported_at``.
+
+    Without ``clean_url``, urls stay as they are stored.
+    """
+    stored = [] if clean_url else ["url"]
     cleaned = export.select(
         "run_id", "exported_at",
-        *[blank_as_null(c).alias(c) for c in TEXT_COLUMNS],
+        *[F.col(c) if c in stored else blank_as_null(c).alias(c) for c in TEXT_COLUMNS],
         split_skills(F.col("skills")).alias("skills"), "skill_count")
     # An export repeats whole rows only, so any row of a (run, url) will do; and unlike a
     # distinct over all columns, columns that nobody uses are never read.

@@ -26,6 +26,8 @@ SKILL_FLAGS = [
 # Ordinal company-size codes; any other value, 외국계 and NULL included, is 0.
 SIZE_ORDINALS = {"스타트업": 1, "중소기업": 2, "중견기업": 3, "대기업": 4}
 UNLABELLED = "미분류"
+#: Code of a role category or city that no model row has.
+UNSEEN = -1
 
 #: Columns of a posting that targets and features are made from.
 SOURCE_COLUMNS = ["employment_type", "skills", "skill_count", "company_size", "position_category", "city"]
@@ -72,14 +74,19 @@ def _codes(rows: DataFrame, column: str, fill: str) -> DataFrame:
                              .cast("int"))
 
 
-def _with_codes(rows: DataFrame, fill: str) -> DataFrame:
+def code_tables(rows: DataFrame, fill: str = UNLABELLED) -> tuple[DataFrame, DataFrame]:
+    """Codes of the role categories and of the cities in ``rows``."""
+    return (_codes(rows, "position_category", fill).withColumnsRenamed({"_v": "_cat", "_code": "category_code"}),
+            _codes(rows, "city", fill).withColumnsRenamed({"_v": "_city", "_code": "city_code"}))
+
+
+def _with_codes(rows: DataFrame, fill: str, codes: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Attach category and city codes; the code tables are small and broadcast by AQE."""
-    cat = _codes(rows, "position_category", fill).withColumnsRenamed(
-        {"_v": "_cat", "_code": "category_code"})
-    city = _codes(rows, "city", fill).withColumnsRenamed({"_v": "_city", "_code": "city_code"})
+    cat, city = codes or code_tables(rows, fill)
     keyed = rows.withColumns({"_cat": F.coalesce("position_category", F.lit(fill)),
                               "_city": F.coalesce("city", F.lit(fill))})
-    return keyed.join(cat, "_cat").join(city, "_city")
+    return (keyed.join(cat, "_cat", "left").join(city, "_city", "left")
+            .fillna(UNSEEN, ["category_code", "city_code"]))
 
 
 def label_codes(rows: DataFrame, fill: str = UNLABELLED) -> DataFrame:
@@ -89,10 +96,17 @@ def label_codes(rows: DataFrame, fill: str = UNLABELLED) -> DataFrame:
 
 def feature_matrix(latest: DataFrame, fill: str = UNLABELLED) -> DataFrame:
     """Fourteen integer features in fixed order plus the target, one row per model row."""
-    rows = _with_codes(binary_target(latest), fill)
-    return rows.select("url", F.coalesce("skill_count", F.lit(0)).cast("int").alias("skill_count"),
-                       size_ord_column(), "category_code", "city_code", *skill_flag_columns(),
-                       "target")
+    return _features(_with_codes(binary_target(latest), fill), "target")
+
+
+def coded_features(rows: DataFrame, codes: tuple[DataFrame, DataFrame], fill: str = UNLABELLED) -> DataFrame:
+    """The same features of any postings, under codes fitted before."""
+    return _features(_with_codes(rows, fill, codes))
+
+
+def _features(coded: DataFrame, *more: str) -> DataFrame:
+    return coded.select("url", F.coalesce("skill_count", F.lit(0)).cast("int").alias("skill_count"),
+                        size_ord_column(), "category_code", "city_code", *skill_flag_columns(), *more)
 
 
 def class_balance(rows: DataFrame, label: str = "target") -> DataFrame:

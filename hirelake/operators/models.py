@@ -15,13 +15,15 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.features import FEATURE_COLUMNS, with_class_weights
+from hirelake.operators.features import (FEATURE_COLUMNS, binary_target, code_tables, coded_features,
+                                         feature_matrix, with_class_weights)
 from hirelake.operators.load import number_rows
 from hirelake.sources.storage import shared_root
 
@@ -108,6 +110,25 @@ def random_forest(rows: DataFrame, trees: int = 100, depth: int = 3, seed: int =
     return _predict(model, rows, "random_forest")
 
 
+def save_forest(latest: DataFrame, path: str) -> None:
+    """Fit the balanced forest on the labelled postings; save it with its category and city codes."""
+    rows = model_rows(feature_matrix(latest))
+    require_two_classes(rows)
+    forest_estimator().fit(rows).write().save(f"{path}/model")
+    for name, codes in zip(("categories", "cities"), code_tables(binary_target(latest))):
+        codes.write.parquet(f"{path}/{name}")
+
+
+def score_with_forest(postings: DataFrame, path: str) -> DataFrame:
+    """url, probability of target 1 and prediction of every posting, by the forest saved in ``path``."""
+    spark = postings.sparkSession
+    model = RandomForestClassificationModel.load(f"{path}/model")
+    codes = (spark.read.parquet(f"{path}/categories"), spark.read.parquet(f"{path}/cities"))
+    rows = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(coded_features(postings, codes))
+    scored = model.transform(rows).select("url", vector_to_array("probability")[1].alias("probability"))
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
 def fold_of(url_col: str, folds: int):
     """Stable fold number from the row key, independent of partitioning and order."""
     return F.pmod(F.xxhash64(url_col), F.lit(folds)).cast("int")

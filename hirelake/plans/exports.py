@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import evaluation, exports, features
+from hirelake.operators import evaluation, exports, features, history
 from hirelake.plans.marts import _mean, _pct
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
@@ -39,6 +39,12 @@ def latest_posting_values(spark: SparkSession, root: str) -> DataFrame:
     return exports.latest_posting_values(_cleaned(spark, root))
 
 
+def posting_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every exported version of each posting with the period it was valid."""
+    export = Tables(spark, root).posting_export
+    return history.posting_history(exports.clean_exports(export, clean_url=False))
+
+
 def company_dimension(spark: SparkSession, root: str) -> DataFrame:
     return exports.company_dimension(_cleaned(spark, root))
 

@@ -29,6 +29,15 @@ def random_forest(spark: SparkSession, root: str) -> DataFrame:
     return models.random_forest(model_rows(spark, root))
 
 
+def score_unlabelled_postings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save the forest, then score every posting that states no employment type."""
+    cleaned = exports.clean_exports(Tables(spark, root).posting_export)
+    latest = exports.latest_posting_values(cleaned, features.SOURCE_COLUMNS)
+    out_dir = out_dir or new_work_dir(spark, "score_unlabelled_postings")
+    models.save_forest(latest, out_dir)
+    return models.score_with_forest(latest.filter(F.col("employment_type").isNull()), out_dir)
+
+
 def cross_val_predict(spark: SparkSession, root: str, folds: int = 5,
                       leave_one_out: bool = False) -> DataFrame:
     """Held-out predictions of both models, k folds assigned by a hash of the url."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import exports, pages
+from hirelake.operators import exports, history, pages
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
@@ -38,6 +38,11 @@ def posting_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return pages.posting_lifecycle(links, pages.run_times(t.listing_page))
 
 
+def posting_repost_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the days between a posting's last listing and its repost."""
+    return history.repost_lags(Tables(spark, root).job_posting, posting_lifecycle(spark, root))
+
+
 def new_postings_per_run(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     links = pages.posting_links(_anchors(spark, root))

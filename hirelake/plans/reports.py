@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import marts, reports
+from hirelake.operators import dashboard, learning, marts, reports
 from hirelake.plans.marts import _mean, _pct
+from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
 
 
@@ -55,6 +56,21 @@ def skill_group_demand(spark: SparkSession, root: str) -> DataFrame:
     return reports.skill_group_demand(marts.mart_skill_demand(t.job_skill, t.job_posting))
 
 
+def skill_learning_path(spark: SparkSession, root: str) -> DataFrame:
+    """Per role category, the order of learning skills that opens postings soonest."""
+    t = Tables(spark, root)
+    return learning.skill_learning_path(t.job_posting, t.job_skill)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All panels of the dashboard, written as one file of JSON lines for its page and read back."""
+    t = Tables(spark, root)
+    out_dir = out_dir or new_work_dir(spark, "dashboard")
+    panels = dashboard.dashboard_panels(t.job_posting, t.company, t.job_skill)
+    panels.coalesce(1).write.json(out_dir)
+    return spark.read.schema(panels.schema).json(out_dir)
+
+
 def salary_disclosure_by_size(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.salary_disclosure_by_size(t.job_posting, t.company)

@@ -8,6 +8,7 @@ the last committed micro-batch without losing or repeating rows:
   commit log makes the output exactly-once;
 * ``first_seen_urls`` keeps each url's first fetch in the state store and
   appends the urls new to a micro-batch to a :class:`BatchTable`;
+* ``current_postings`` appends each micro-batch's newest content of its urls;
 * ``fetch_status_hourly``, ``skill_mentions_daily`` and ``run_progress``
   append each micro-batch's partial counts or de-duplicated facts to a
   :class:`BatchTable` (idempotent per batch id) and aggregate that table,
@@ -15,7 +16,7 @@ the last committed micro-batch without losing or repeating rows:
   late row is ever dropped.  Distinct counts stay exact, which streaming
   aggregations do not offer.  Hourly counts are also emitted once as final
   when no later row can fall in their hour (rows arrive at most three days
-  late).
+  late); a batch carries over only the hours still open from the one before.
 """
 
 from __future__ import annotations
@@ -83,18 +84,24 @@ def hourly_totals(partials: DataFrame) -> DataFrame:
                     (F.col("fetches") - F.col("ok")).alias("failed")).orderBy("window_start")
 
 
-def newly_final_hours(partials: DataFrame, newest: DataFrame, finals: DataFrame,
-                      lateness_hours: int = 72) -> DataFrame:
-    """Hours no later row can fall in any more, not emitted before, with their totals.
+def is_final(newest: DataFrame, lateness_hours: int = LATENESS_HOURS) -> F.Column:
+    """Whether an hour ended ``lateness_hours`` or more before the ``newest`` fetch seen.
 
-    An hour is final once it ends ``lateness_hours`` or more before the
-    newest event time seen so far: rows arrive at most that late.
+    Rows arrive at most that late, so no other can fall in it.
     """
     bound = newest.select(F.max("newest") - F.make_interval(hours=F.lit(lateness_hours))).scalar()
-    totals = hourly_totals(partials)
-    done = finals.select("window_start")
-    return (totals.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= bound)
-                  .join(done, "window_start", "left_anti"))
+    return F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= bound, F.lit(False))
+
+
+CONTENT_SCHEMA = ("url string, fetch_id long, run_id long, fetched_at timestamp_ntz, employment_field string, "
+                  "location string, duration string, salary string, skills array<string>, skill_count int")
+
+
+def newest_contents(parsed: DataFrame) -> DataFrame:
+    """Of each url, the parsed fetch with the greatest fetch time, then id."""
+    fields = [c for c in parsed.columns if c != "url"]
+    newest = F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id"))
+    return parsed.groupBy("url").agg(newest.alias("f")).select("url", "f.*")
 
 
 def skill_mention_facts(fetches: DataFrame) -> DataFrame:
@@ -147,8 +154,8 @@ class BatchTable:
         marker.coalesce(1).write.parquet(
             f"{self.path}/commits/batch_id={batch_id}/attempt={attempt}")
 
-    def read_with_batch(self, schema: T.StructType) -> DataFrame:
-        """Committed rows with their ``batch_id``."""
+    def read_with_batch(self, schema: T.StructType, only: int | None = None) -> DataFrame:
+        """Committed rows with their ``batch_id``, of every batch or of one."""
         commits = self._commits()
         if commits is None:
             return self.spark.createDataFrame(
@@ -158,11 +165,13 @@ class BatchTable:
                                              T.StructField("attempt", T.StringType())])
         data = (self.spark.read.schema(full).option("basePath", f"{self.path}/data")
                 .parquet(f"{self.path}/data"))
+        if only is not None:
+            data, first = data.filter(F.col("batch_id") == only), first.filter(F.col("batch_id") == only)
         return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Committed rows of every batch."""
-        return self.read_with_batch(schema).drop("batch_id")
+    def read(self, schema: T.StructType, only: int | None = None) -> DataFrame:
+        """Committed rows of every batch, or of one."""
+        return self.read_with_batch(schema, only).drop("batch_id")
 
 
 HOURLY_PARTIAL_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),

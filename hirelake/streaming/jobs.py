@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.sources.storage import new_work_dir
@@ -71,6 +72,33 @@ def stream_first_seen_urls(spark: SparkSession, root: str, out_dir: str | None =
     return fs.BatchTable(spark, f"{out_dir}/first_seen").read(fs.FIRST_SEEN_SCHEMA)
 
 
+# ----------------------------------------------------------------- current content
+
+def start_current_postings(spark: SparkSession, root: str, out_dir: str,
+                           available_now: bool = False, max_files: int | None = None):
+    table = fs.BatchTable(spark, f"{out_dir}/contents")
+
+    def per_batch(df, batch_id):
+        parsed = fs.detail_parse(df.filter(fs.good_body()))
+        table.write(fs.newest_contents(parsed), batch_id)
+
+    return _writer(_fetches(spark, root, max_files), out_dir, available_now) \
+        .foreachBatch(per_batch).start()
+
+
+def current_postings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every posting's newest page content so far, also while the stream runs."""
+    contents = fs.BatchTable(spark, f"{out_dir}/contents").read(T.StructType.fromDDL(fs.CONTENT_SCHEMA))
+    return fs.newest_contents(contents)
+
+
+def stream_current_postings(spark: SparkSession, root: str, out_dir: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    out_dir = out_dir or new_work_dir(spark, "stream_current_postings")
+    _finish(start_current_postings(spark, root, out_dir, True, max_files))
+    return current_postings(spark, out_dir)
+
+
 # ----------------------------------------------------------------- hourly status
 
 def start_fetch_status_hourly(spark: SparkSession, root: str, out_dir: str,
@@ -79,15 +107,20 @@ def start_fetch_status_hourly(spark: SparkSession, root: str, out_dir: str,
     fetches = _fetches(spark, root, max_files).select("fetched_at", "http_status", "html")
     partials = fs.BatchTable(spark, f"{out_dir}/partials")
     newest = fs.BatchTable(spark, f"{out_dir}/newest")
+    still_open = fs.BatchTable(spark, f"{out_dir}/open")
     finals = fs.BatchTable(spark, f"{out_dir}/final")
 
     def per_batch(df, batch_id):
         partials.write(fs.hourly_partials(df), batch_id)
-        newest.write(df.agg(F.max("fetched_at").alias("newest")), batch_id)
-        ready = fs.newly_final_hours(partials.read(fs.HOURLY_PARTIAL_SCHEMA),
-                                     newest.read(fs.NEWEST_SCHEMA),
-                                     finals.read(fs.HOURLY_SCHEMA), fs.LATENESS_HOURS)
-        finals.write(ready, batch_id)
+        before = newest.read(fs.NEWEST_SCHEMA, batch_id - 1)
+        latest = before.unionByName(df.agg(F.max("fetched_at").alias("newest")))
+        newest.write(latest.agg(F.max("newest").alias("newest")), batch_id)
+        # Rows for hours that were final before come too late for the final table.
+        counted = partials.read(fs.HOURLY_PARTIAL_SCHEMA, batch_id).filter(~fs.is_final(before))
+        hours = fs.hourly_totals(counted.unionByName(still_open.read(fs.HOURLY_PARTIAL_SCHEMA, batch_id - 1)))
+        final = fs.is_final(newest.read(fs.NEWEST_SCHEMA, batch_id))
+        still_open.write(hours.filter(~final).drop("failed"), batch_id)
+        finals.write(hours.filter(final), batch_id)
 
     return _writer(fetches, out_dir, available_now).foreachBatch(per_batch).start()
 
