@@ -21,7 +21,7 @@ from hirelake.operators import exports, load
 from hirelake.plans import pages as page_jobs
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import if_present, new_work_dir
-from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables
+from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables, read_table
 
 
 class Warehouse:
@@ -262,6 +262,10 @@ def publish_views(spark: SparkSession, folders: dict[str, list[str]],
         for name, sql in MART_VIEW_SQL.items():
             spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
         return list(MART_VIEW_SQL)
+    return _catalog_marts(spark, database)
+
+
+def _catalog_marts(spark: SparkSession, database: str) -> list[str]:
     # Named here, the tables are those of the database, whatever temporary views exist.
     tables = ", ".join(f"{n} AS (SELECT * FROM {database}.{n})" for n in RELATIONAL_TABLES)
     for name, sql in MART_VIEW_SQL.items():
@@ -269,6 +273,24 @@ def publish_views(spark: SparkSession, folders: dict[str, list[str]],
     return [f"{database}.{name}" for name in MART_VIEW_SQL]
 
 
+def catalog_mart_views(spark: SparkSession, root: str, database: str = "hirelake_marts") -> DataFrame:
+    """Store the relational tables and the five mart views in a database of the catalog.
+
+    The database is created if missing.  Publishing again stores the tables as they
+    are now.  Returned is what another session sees: each view's rows and columns.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    path = new_work_dir(spark, "catalog_tables")
+    for name in RELATIONAL_TABLES:
+        (read_table(spark, root, name).write.mode("overwrite").option("path", f"{path}/{name}")
+         .saveAsTable(f"{database}.{name}"))
+    other = spark.newSession()
+    views = [(name, other.table(name)) for name in _catalog_marts(spark, database)]
+    return spark.createDataFrame(
+        [(name.removeprefix(f"{database}."), view.count(), sorted(view.columns)) for name, view in views],
+        "view_name string, row_count long, columns array<string>")
+
+
 def publish_mart_views(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Publish the five mart views and report how many rows each returns now."""
     base = root.rstrip("/")

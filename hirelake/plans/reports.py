@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import dashboard, learning, marts, reports
+from hirelake.operators import dashboard, learning, marts, reports, salaries
 from hirelake.plans.marts import _mean, _pct
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
@@ -71,6 +71,12 @@ def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None
     return spark.read.schema(panels.schema).json(out_dir)
 
 
+def salary_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly pay by role category and company size, from the postings' salary texts."""
+    t = Tables(spark, root)
+    return salaries.salary_levels(t.job_posting, t.company)
+
+
 def salary_disclosure_by_size(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.salary_disclosure_by_size(t.job_posting, t.company)

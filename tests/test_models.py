@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from support import data_dir
-from hirelake.operators import models
+from hirelake.operators import exports, models
 from hirelake.operators.features import FEATURE_COLUMNS
 from hirelake.plans import models as model_jobs
+from hirelake.sources.tables import Tables
 
 
 def newton_logistic(x, y, s, c=1.0, iters=100):
@@ -113,3 +115,14 @@ def test_study_reports_its_own_predictions(spark, tmp_path):
         assert values["cv_score", model, model, "folds"] == 2
     ranks = sorted(v for k, v in values.items() if k[3] == "importance_rank")
     assert ranks == list(range(1, 13))
+
+
+def test_unlabelled_postings_are_scored_by_the_saved_forest(spark, tmp_path):
+    root = data_dir("sf0.01")
+    latest = exports.latest_posting_values(exports.clean_exports(Tables(spark, root).posting_export))
+    models.save_forest(latest, f"{tmp_path}/a")
+    models.save_forest(latest.repartition(3), f"{tmp_path}/b")
+    unlabelled = latest.filter("employment_type IS NULL").withColumn("city", F.lit("made-up city"))
+    a, b = (sorted(map(tuple, models.score_with_forest(unlabelled, f"{tmp_path}/{x}").collect())) for x in "ab")
+    assert a == b and len(a) == unlabelled.count() > 0
+    assert all(0 <= p <= 1 and label == (p > 0.5) for _, p, label in a)

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir
@@ -66,6 +67,16 @@ def test_first_seen_urls(spark):
     same(out, expected.select("url", "f.*"))
 
 
+def test_current_postings(spark):
+    src, out = run_in_two_sessions(spark, jobs.stream_current_postings)
+    texts = pages.main_texts(src.filter("http_status = 200 AND length(html) > 0"),
+                             keep=("url", "fetch_id", "run_id", "fetched_at"))
+    order = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    expected = (pages.with_skills(pages.labelled_fields(texts)).withColumn("n", F.row_number().over(order))
+                .filter("n = 1"))
+    same(out, expected.select(*out.columns))
+
+
 def test_fetch_status_hourly(spark):
     src, out = run_in_two_sessions(spark, jobs.stream_fetch_status_hourly)
     ok = (F.col("http_status") == 200) & F.coalesce(F.length("html") > 0, F.lit(False))
