@@ -3,7 +3,8 @@
 Assignments to names such as ``password``, access-key ids and long hex strings
 are found by their patterns.  Keys and signed tokens are reported only once they
 prove to be what they look like: a base64 or hex candidate is decoded, and its
-nested lengths, key fields or token header must parse to the end.
+nested lengths, key fields or token header must parse to the end.  Keys are also
+found where their armoured text was encoded once more or written into a string.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +30,14 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Base64 of an opening brace begins with e and w to z.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[w-z][A-Za-z0-9_-]{8,}+)\.([A-Za-z0-9_-]{2,}+)\.[A-Za-z0-9_-]++")
-#: Base64 of a DER sequence begins with M, of an OpenSSH key with its own name.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{40,}+={0,2}")
-_ARMOUR = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
+#: A line break, also as strings in JSON or source code spell it.
+_BREAK = re.compile(r"(?:\s|\\+[nrt])++")
+#: A line of base64.  The letter of a spelled-out line break before it is not part of it.
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/]{40,}+={0,2}")
+_LAST_LINE = re.compile(r"(?:\s|\\+[nrt])++[A-Za-z0-9+/]++={0,2}")
+_ARMOUR = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\+[nrt/])++)"
+                     r"-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
+_ESCAPE = re.compile(r"\\+(?:[nrt]|(?=/))")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}+")
 
 _INTEGER, _BYTES, _OBJECT, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -56,7 +63,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one private key: RSA, elliptic-curve, wrapped with its algorithm, or OpenSSH."""
+    """Whether ``data`` is one private key: RSA, DSA, elliptic-curve, wrapped with its algorithm, or OpenSSH."""
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
         for _ in range(3):  # cipher, key derivation and its options, each after its length
@@ -71,7 +78,7 @@ def is_private_key(data: bytes) -> bool:
         return False
     if tags[1:3] == [_SEQUENCE, _BYTES]:
         return (der_items(items[1][1]) or [(0, b"")])[0][0] == _OBJECT
-    return tags[:9] == [_INTEGER] * 9 or tags[1:2] == [_BYTES] and len(items[1][1]) in range(20, 67)
+    return tags[:9] == [_INTEGER] * 9 or tags == [_INTEGER] * 6 or tags[1:2] == [_BYTES] and len(items[1][1]) in range(20, 67)
 
 
 def decoded(text: str) -> bytes:
@@ -92,11 +99,51 @@ def is_token_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def armoured_keys(text: str) -> list[tuple[int, int]]:
+    """Places of keys between their BEGIN and END lines, whose line breaks may be spelled out."""
+    return [m.span() for m in _ARMOUR.finditer(text) if is_private_key(decoded(_ESCAPE.sub("", m[1])))]
+
+
+def holds_key(encoded: str) -> bool:
+    """Whether base64 decodes to a private key or to text with an armoured one."""
+    data = decoded(encoded)
+    return is_private_key(data) or b"PRIVATE KEY-----" in data and bool(armoured_keys(data.decode("latin-1")))
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Places of base64 that holds a key, on one line or wrapped into lines of one width."""
+    lines, i = [m.span() for m in _BASE64.finditer(text)], 0
+    while i < len(lines):
+        start, end = lines[i]
+        i += 1
+        if holds_key(text[start:end]):
+            yield start, end
+            continue
+        width, wrapped = end - start, [text[start:end]]
+        after = i
+        while (after < len(lines) and lines[after][1] - lines[after][0] == width
+               and _BREAK.fullmatch(text, end, lines[after][0]) and not holds_key(text[slice(*lines[after])])):
+            end = lines[after][1]
+            wrapped.append(text[slice(*lines[after])])
+            after += 1
+        last = _LAST_LINE.match(text, end)
+        ends = [(end, "")] if after > i else []
+        if last:
+            ends.append((last.end(), _BREAK.sub("", last[0], count=1)))
+        for stop, rest in ends:
+            if holds_key("".join(wrapped) + rest):
+                yield start, stop
+                end = stop
+                break
+        i = after
+        while i < len(lines) and lines[i][0] < end:
+            i += 1
+
+
 def confirmed(text: str) -> list[Span]:
     """Keys and signed tokens whose structure parses."""
-    keys = [m.span() for m in _ARMOUR.finditer(text) if is_private_key(decoded(m[1]))]
-    keys += [m.span() for m in _BASE64.finditer(text)
-             if not any(a <= m.start() < b for a, b in keys) and is_private_key(decoded(m[0]))]
+    keys = armoured_keys(text)
+    keys += [(a, b) for a, b in encoded_keys(text) if not any(start <= a < end for start, end in keys)]
     keys += [m.span() for m in _HEX_KEY.finditer(text)
              if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     return ([("key", *span) for span in keys]

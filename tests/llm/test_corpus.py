@@ -6,6 +6,7 @@ All texts, conversations, identifiers and keys here are made up.
 from __future__ import annotations
 
 import base64
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,31 @@ def test_secrets_are_confirmed_by_structure():
     assert find_secrets("Password = 'abcdefgh'")[0] == [("assign", 0, 20)]
 
 
+def test_keys_are_found_in_strings_and_encoded_once_more():
+    # The keys are made up: integers without meaning in the form of RSA and DSA keys.
+    def der(count):
+        integers = b"\x02\x01\x00" + b"\x02\x08" b"1234567\xff" * (count - 1)
+        return base64.b64encode(b"\x30" + bytes([len(integers)]) + integers).decode()
+
+    def found(text):
+        return [text[a:b] for kind, a, b in find_secrets(text)[1] if kind == "key"]
+
+    rsa, dsa = der(9), der(6)
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", rsa[:64], rsa[64:], "-----END RSA PRIVATE KEY-----"]
+    pem = "\n".join(lines)
+    assert found(f"x {dsa} y") == [dsa] and found(f"x {der(5)} y") == []
+    for spelled in ("\\n".join(lines), "\\\\n".join(lines), "\\r\\n".join(lines).replace("/", "\\/")):
+        assert found(f'{{"private_key": "{spelled}"}}') == [spelled]
+    assert found(f'"\\n{rsa}\\n"') == [rsa]
+    for content in (pem, f"some notes\n{pem}\n", json.dumps({"type": "account", "private_key": pem})):
+        again = base64.b64encode(content.encode()).decode()
+        assert found(f"client-key-data: {again}\nuser: x") == [again]
+        wrapped = "\n".join(again[i:i + 76] for i in range(0, len(again), 76))
+        assert found(f"{'0' * 40}\n{wrapped}\n\nuser: x") == [wrapped]
+    assert found(base64.b64encode(pem.replace("M", "N").encode()).decode()) == []
+    assert found(f"{dsa}\n{dsa}\n{rsa}") == [dsa, dsa, rsa]
+
+
 def test_token_counts_take_the_best_segmentation():
     counts = TrieCounter({"a": -1.0, "ab": -1.5, "b": -1.0, "abc": -9.0, "c": -2.0}).count(["ab", "abc", "abé"])
     assert counts == {"ab": 1, "abc": 2, "abé": 3}
