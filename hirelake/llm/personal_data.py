@@ -41,9 +41,16 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 _FULL_WIDTH = "！-～"
 _ODD_CHARACTER = re.compile(rf"[{_FULL_WIDTH}{''.join(LOOK_ALIKES)}]|(?![0-9])\d")
 _WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
-#: Ten digits or more, some of them words.  Fewer make neither a phone nor a card number.
-_SPELLED = re.compile(rf"(?:\bplus[ -]?)?(?:{_WORD}|[0-9])(?:[ -]{{0,2}}(?:{_WORD}|[0-9])){{9,}}", re.I | re.A)
-_SPELLED_PART = re.compile(rf"plus[ -]?|{_WORD}", re.I | re.A)
+#: A digit word, or one or two digits that stand alone and are no part of a plain IP address.
+_SPELLED = rf"(?:{_WORD}|(?<!\w)(?<![0-9]\.)[0-9]{{1,2}}(?!\w|\.[0-9]))"
+_SPELLED_RUN = re.compile(rf"{_SPELLED}(?:[ -]{{1,3}}{_SPELLED})*", re.I | re.A)
+_SPELLED_PART = re.compile(rf"{_WORD}|[ -]+", re.I | re.A)
+_PLUS = re.compile(rf"\bplus[ -]?(?=\(?(?:{_WORD}|[0-9]))", re.I | re.A)
+#: What makes a single digit word part of a longer number: a digit, sign, bracket or "dot" beside it.
+_NUMBER_BEFORE = re.compile(r"(?:[0-9+().\]}>-]|\b(?:dot|plus))[ -]{0,3}$", re.I | re.A)
+_NUMBER_AFTER = re.compile(r"[ -]{0,3}(?:[0-9().\[{<-]|dot\b)", re.I | re.A)
+_DOT_BEFORE = re.compile(r"\bdot\s{0,2}[\])}>]?\s{0,3}$", re.I | re.A)
+_DOT_AFTER = re.compile(r"\s{0,3}[\[({<]?\s{0,2}dot\b", re.I | re.A)
 _BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,2}(at|dot)\s{0,2}[\])}>]\s{0,3}", re.I | re.A)
 #: Ends of spelled-out host names.  Before any other word, "at" and "dot" are just words.
 SPOKEN_ENDS = ["com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "eu", "de", "fr", "es", "it", "nl", "kr"]
@@ -93,6 +100,15 @@ def _character(c: str) -> str:
     return chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else str(unicodedata.digit(c))
 
 
+def in_number(text: str, run: re.Match[str]) -> bool:
+    """Whether digits in a row, spelled or single, can be part of an identifier that is read out."""
+    start, end = run.span()
+    before = text[max(0, start - 12):start]
+    if run[0].replace(" ", "").replace("-", "").isdigit():  # only "dot" tells single digits from plain numbers
+        return len(run[0]) > 2 and bool(_DOT_BEFORE.search(before) or _DOT_AFTER.match(text, end))
+    return " " in run[0] or "-" in run[0] or bool(_NUMBER_BEFORE.search(before) or _NUMBER_AFTER.match(text, end))
+
+
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """Disguised parts of ``text`` as start, end and plain form, in order and apart."""
     found = []
@@ -103,10 +119,13 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
     if " dot " in lower:
         found += [(*m.span(), "@" if m[0].strip().lower() == "at" else ".") for m in _SPOKEN.finditer(text)]
-    if any(word in lower for word in DIGIT_WORDS):
-        for run in _SPELLED.finditer(text):
-            found += [(*m.span(), DIGIT_WORDS.get(m[0].lower(), "+"))
-                      for m in _SPELLED_PART.finditer(text, *run.span())]
+    if "plus" in lower:
+        found += [(*m.span(), "+") for m in _PLUS.finditer(text)]
+    if "dot" in lower or any(word in lower for word in DIGIT_WORDS):
+        for run in _SPELLED_RUN.finditer(text):
+            if in_number(text, run):
+                found += [(*m.span(), DIGIT_WORDS.get(m[0].lower(), ""))
+                          for m in _SPELLED_PART.finditer(text, *run.span())]
     apart, end = [], 0
     for part in sorted(found):
         if part[0] >= end:

@@ -107,6 +107,19 @@ def test_disguised_personal_data_maps_to_source():
     assert find_personal_data("a@b.com 1.2.3.999 x 4111 1111 1111 1111")[0] == [("email", 0, 7), ("card", 20, 39)]
 
 
+def test_spelled_digits_in_any_identifier():
+    # Made-up numbers and addresses.
+    for hidden in ["one nine two dot one six eight dot one dot one", "192 dot 168 dot one dot 1",
+                   "one 9 two [dot] 168 [dot] 0 [dot] seven", "1 9 2 dot 1 6 8 dot 1 dot 1", "one nine two.one six eight.one.one",
+                   "+1 (415) five five five one two one two", "+1.415.five five five.1212",
+                   "plus one (four one five) five five five - one two one two", "plus 1 415 555 1212",
+                   "four one one one " + "one one one one " * 2 + "one one one one"]:
+        base, added = find_personal_data(f"reach {hidden} now")
+        assert not base and [f"reach {hidden} now"[a:b] for _, a, b in added] == [hidden]
+    for text in ["one of two plus two dot three", "host 10.0.0.1 two times", "one 10.0.0.1 host"]:
+        assert find_personal_data(text)[1] == []
+
+
 def test_secrets_are_confirmed_by_structure():
     integers = b"\x02\x01\x00" + b"\x02\x08" b"12345678" * 8  # nine integers, like an RSA key
     key = base64.b64encode(b"\x30" + bytes([len(integers)]) + integers).decode()
