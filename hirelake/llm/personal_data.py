@@ -32,14 +32,38 @@ LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T",
     "Х": "X", "α": "a", "ο": "o", "ν": "v", "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I",
+    "ρ": "p", "ι": "i", "κ": "k", "υ": "u", "χ": "x", "γ": "y", "ϲ": "c", "ϳ": "j", "ӏ": "l", "ԁ": "d", "һ": "h",
+    "ԛ": "q", "ԝ": "w", "ѵ": "v", "к": "k", "м": "m", "т": "t", "Ѕ": "S", "І": "I", "Ј": "J", "У": "Y", "Ԍ": "G",
+    "Ԛ": "Q", "Ԝ": "W", "Ӏ": "I", "Ϲ": "C", "ı": "i", "ȷ": "j", "ɑ": "a", "ɡ": "g", "ɩ": "i", "օ": "o", "ո": "n",
+    "ս": "u", "հ": "h", "ց": "g", "զ": "q", "Օ": "O", "Ս": "U",
     "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X",
     "﹫": "@", "。": ".", "｡": ".", "․": ".", "­": "", "​": "", "‌": "", "‍": "", "⁠": "",
 }
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
-_FULL_WIDTH = "！-～"
-_ODD_CHARACTER = re.compile(rf"[{_FULL_WIDTH}{''.join(LOOK_ALIKES)}]|(?![0-9])\d")
+
+
+def _plain_characters() -> dict[str, str]:
+    """Plain forms of look-alikes, of digits of all scripts, and of letters and signs in other styles or widths."""
+    plain = dict(LOOK_ALIKES)
+    for c in map(chr, range(0x80, 0x20000)):
+        if c in plain:
+            continue
+        if c.isdecimal():
+            plain[c] = str(unicodedata.digit(c))
+        elif unicodedata.decomposition(c).startswith("<"):
+            form = "".join(LOOK_ALIKES.get(x, x) for x in unicodedata.normalize("NFKC", c))
+            letters = form.isascii() and form.isalpha() and (len(form) == 1 or c.isalpha())
+            if letters or "！" <= c <= "～":
+                plain[c] = form
+    return plain
+
+
+PLAIN = _plain_characters()
+#: Those that keep a text's length, so that words can be looked for in plain characters at their places.
+_SAME_LENGTH = {ord(c): form for c, form in PLAIN.items() if len(form) == 1}
+
 _WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
 #: A digit word, or one or two digits that stand alone and are no part of a plain IP address.
 _SPELLED = rf"(?:{_WORD}|(?<!\w)(?<![0-9]\.)[0-9]{{1,2}}(?!\w|\.[0-9]))"
@@ -52,10 +76,14 @@ _NUMBER_AFTER = re.compile(r"[ -]{0,3}(?:[0-9().\[{<-]|dot\b)", re.I | re.A)
 _DOT_BEFORE = re.compile(r"\bdot\s{0,2}[\])}>]?\s{0,3}$", re.I | re.A)
 _DOT_AFTER = re.compile(r"\s{0,3}[\[({<]?\s{0,2}dot\b", re.I | re.A)
 _BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,2}(at|dot)\s{0,2}[\])}>]\s{0,3}", re.I | re.A)
-#: Ends of spelled-out host names.  Before any other word, "at" and "dot" are just words.
-SPOKEN_ENDS = ["com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "eu", "de", "fr", "es", "it", "nl", "kr"]
-_SPOKEN = re.compile(r"(?<=[A-Za-z0-9]) at (?=[a-z0-9-]{1,63}(?: dot [a-z0-9-]{1,63}){0,3} dot "
-                     rf"(?:{'|'.join(SPOKEN_ENDS)})\b)|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I | re.A)
+_DOT = r"(?:\.| dot |\s{0,3}[\[({<]\s{0,2}dot\s{0,2}[\])}>]\s{0,3})"
+#: Common ends of host names.  Before any other, an article and "dot" are just words, as in "at the dot matrix".
+COMMON_ENDS = ["com", "org", "net", "edu", "gov", "info", "io", "co", "uk", "eu", "de", "fr", "es", "it", "nl", "kr"]
+_LABEL = r"[a-z0-9-]{1,63}"
+_SPOKEN_AT = re.compile(
+    rf" (?<=[a-z0-9_%+-] )at (?:(?!(?:the|an?) dot )(?={_LABEL}(?:{_DOT}{_LABEL}){{0,8}}?{_DOT}(?:[a-z]{{2,63}}|xn--{_LABEL})\b)"
+    rf"|(?={_LABEL}(?: dot {_LABEL}){{0,3}} dot (?:{'|'.join(COMMON_ENDS)})\b))", re.I | re.A)
+_SPOKEN_DOT = re.compile(r" (?<=[a-z0-9] )dot (?=[a-z0-9])", re.I | re.A)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -94,12 +122,6 @@ def identifiers(text: str) -> list[Span]:
     return found
 
 
-def _character(c: str) -> str:
-    if c in LOOK_ALIKES:
-        return LOOK_ALIKES[c]
-    return chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else str(unicodedata.digit(c))
-
-
 def in_number(text: str, run: re.Match[str]) -> bool:
     """Whether digits in a row, spelled or single, can be part of an identifier that is read out."""
     start, end = run.span()
@@ -112,13 +134,17 @@ def in_number(text: str, run: re.Match[str]) -> bool:
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """Disguised parts of ``text`` as start, end and plain form, in order and apart."""
     found = []
-    if not text.isascii():
-        found += [(m.start(), m.end(), _character(m[0])) for m in _ODD_CHARACTER.finditer(text)]
+    odd = set() if text.isascii() else PLAIN.keys() & set(text)
+    if odd:
+        found += [(m.start(), m.end(), PLAIN[m[0]]) for m in re.finditer(f"[{''.join(odd)}]", text)]
+        text = text.translate(_SAME_LENGTH)
     lower = text.lower()  # finding a plain string first spares most texts the slower patterns
     if any(bracket in text for bracket in "[({<"):
         found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
+    if " at " in lower:
+        found += [(*m.span(), "@") for m in _SPOKEN_AT.finditer(text)]
     if " dot " in lower:
-        found += [(*m.span(), "@" if m[0].strip().lower() == "at" else ".") for m in _SPOKEN.finditer(text)]
+        found += [(*m.span(), ".") for m in _SPOKEN_DOT.finditer(text)]
     if "plus" in lower:
         found += [(*m.span(), "+") for m in _PLUS.finditer(text)]
     if "dot" in lower or any(word in lower for word in DIGIT_WORDS):
@@ -127,7 +153,7 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
                 found += [(*m.span(), DIGIT_WORDS.get(m[0].lower(), ""))
                           for m in _SPELLED_PART.finditer(text, *run.span())]
     apart, end = [], 0
-    for part in sorted(found):
+    for part in sorted(found, key=lambda part: (part[0], -part[1])):  # a word before its first character
         if part[0] >= end:
             apart.append(part)
             end = part[1]

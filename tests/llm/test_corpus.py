@@ -120,6 +120,19 @@ def test_spelled_digits_in_any_identifier():
         assert find_personal_data(text)[1] == []
 
 
+def test_spelled_hosts_and_letters_in_other_styles():
+    # Made-up addresses.
+    for hidden in [*(f"jane at example dot {end}" for end in ("ai", "ch", "ca", "jp", "ru", "pl", "museum", "com")),
+                   "jane at example.com", "jane at mail.example dot co.uk", "jane at example [dot] ai",
+                   "jane@exam\u03c1le.com", "m\u03b9\u03bae@example.com", "jane@\U0001d41e\U0001d431ample.com",
+                   "jane@\uff45xample.com", "o\ufb03ce@example.com", "jane at ex\u0430mple d\u043et ai",
+                   "\u043ene nine two dot one six eight dot one dot one"]:
+        base, added = find_personal_data(f"(write: {hidden}, now)")
+        assert hidden in [f"(write: {hidden}, now)"[a:b] for _, a, b in added], hidden
+    for text in ["look at the dot matrix", "meet at noon. Then go", "1.2.3.4\u00b2 is a footnote"]:
+        assert find_personal_data(text)[1] == []
+
+
 def test_secrets_are_confirmed_by_structure():
     integers = b"\x02\x01\x00" + b"\x02\x08" b"12345678" * 8  # nine integers, like an RSA key
     key = base64.b64encode(b"\x30" + bytes([len(integers)]) + integers).decode()
