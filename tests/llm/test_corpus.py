@@ -20,7 +20,8 @@ from hirelake.llm.near_dedup import drop_near_duplicates, near_duplicates
 from hirelake.llm.personal_data import find_personal_data
 from hirelake.llm.secrets import find_secrets
 from hirelake.llm.token_counts import TrieCounter
-from hirelake.llm.warc import audit_replicas, read_warc, write_warc
+from hirelake.llm.warc import (audit_replicas, read_warc, record_starts, split_records, uncompressed, warc_files,
+                                write_warc)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copy string, row int, found int"
 WORDS = [f"w{i}" for i in range(60)]
@@ -184,6 +185,29 @@ def test_archive_round_trip_and_audit(spark, tmp_path):
     assert {r.status for r in audit_replicas(records, broken).collect()} == {"lost"}
 
 
+def test_audit_locates_damage_when_records_move(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>" * 9) for i in range(40)],
+                                  "page_id long, url string, html string").coalesce(1)
+    write_warc(pages, f"{tmp_path}/a", "2026-01-01T00:00:00Z")
+    files = warc_files(spark, f"{tmp_path}/a")
+    (path, content), = [(r.path, uncompressed(bytes(r.content))) for r in files.collect() if r.content]
+    starts = record_starts(content)
+    records = [content[a:b] for a, b in zip(starts, [*starts[1:], len(content)])]
+    assert len(records) == 40
+    # Deliberate damage, made up for this test: a lost record, a shorter one, a wrong length, a new one.
+    broken = list(records)
+    broken[3] = b""
+    broken[7] = records[7].replace(b"<p>7", b"<p>", 1)
+    broken[11] = records[11].replace(b"Content-Length: ", b"Content-Length: 9", 1)
+    broken[20] = records[20] + records[5].replace(b"urn:uuid:", b"urn:uuid:0", 1)
+    broken[39] = records[39][:-9]
+    replica = spark.createDataFrame([(path, bytearray(b"".join(broken)))], "path string, content binary")
+    found = {(r.offset, r.status) for r in audit_replicas(split_records(files), split_records(replica)).collect()}
+    added = sum(map(len, broken[:20])) + len(records[20])
+    assert found == {(starts[3], "lost"), (starts[7], "altered"), (starts[11], "altered"), (added, "added"),
+                     (starts[39], "altered")}
+
+
 def test_chat_reads_back(spark):
     odd = "\\### assistant: </turn>\n ok"
     turns = spark.createDataFrame([(1, 1, "assistant", odd), (1, 0, "user", odd), (2, 0, "assistant", None), (None, 0, None, "x")],
