@@ -83,6 +83,26 @@ def test_yearly_pay(spark, text, won):
     assert row[0] == won
 
 
+@pytest.mark.parametrize("text,low,high", [
+    ("연봉 3,600~4,200만원", 36_000_000, 42_000_000), ("연봉 3,000만원 ~ 연봉 4,000만원", 30_000_000, 40_000_000),
+    ("월 2,500,000원 - 3,000,000원", 30_000_000, 36_000_000), ("연봉 8,000만원~1억 2,000만원", 80_000_000, 120_000_000),
+    ("연봉 1~2억원", 100_000_000, 200_000_000), ("연봉 3,600만원 (수습 월 200~250만원)", 36_000_000, 36_000_000)])
+def test_both_ends_of_a_pay_range(spark, text, low, high):
+    row = spark.createDataFrame([(text,)], "salary string").select(
+        salaries.yearly_pay("salary"), salaries.yearly_pay("salary", upper=True)).first()
+    assert tuple(row) == (low, high)
+
+
+def test_salary_levels_use_both_ends(spark):
+    # Made-up postings of one company.
+    t = Tables(spark, data_dir("sf0.01"))
+    company = spark.createDataFrame([(1, "A", "대기업", None)], t.company.schema)
+    rows = [(i, 1, 1, "p", "기타", None, None, None, None, pay, 0, f"u{i}", None)
+            for i, pay in enumerate(["연봉 3,000~5,000만원", "연봉 3,000~5,000만원", "연봉 3,500만원"])]
+    row = salaries.salary_levels(spark.createDataFrame(rows, t.job_posting.schema), company).first()
+    assert (row.lowest, row.median, row.highest) == (30_000_000, 40_000_000, 50_000_000)
+
+
 def test_salary_levels_count_every_posting(spark):
     t = Tables(spark, data_dir("sf0.01"))
     levels = reports.salary_levels(spark, data_dir("sf0.01")).collect()
