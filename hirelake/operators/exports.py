@@ -75,12 +75,17 @@ def nfc_column(df: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.col("_nfc")).drop("_raw", "_nfc").select(*df.columns)
 
 
-def validate_exports(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned rows into valid rows and rows set aside with their failed rule."""
+def failed_rule() -> F.Column:
+    """The first validity rule that a cleaned row fails, else NULL."""
     failed = F.lit(None).cast("string")
     for name, rule in reversed(VALIDITY_RULES):
         failed = F.when(rule(), F.lit(name)).otherwise(failed)
-    tagged = cleaned.withColumn("failed_rule", failed)
+    return failed
+
+
+def validate_exports(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split cleaned rows into valid rows and rows set aside with their failed rule."""
+    tagged = cleaned.withColumn("failed_rule", failed_rule())
     valid = tagged.filter(F.col("failed_rule").isNull()).select(*CLEAN_COLUMNS)
     rejected = tagged.filter(F.col("failed_rule").isNotNull())
     return valid, rejected

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.text import blank_as_null
 from hirelake.operators import exports, load
 from hirelake.plans import pages as page_jobs
 from hirelake.sources import csv as export_csv
@@ -154,6 +155,64 @@ def export_postings_csv(spark: SparkSession, root: str, out_dir: str | None = No
     return export_csv.read_posting_csv_files(spark, out_dir)
 
 
+def import_csv_files(spark: SparkSession, path: str, files: DataFrame, warehouse: Warehouse) -> None:
+    """Load crawler CSV files into a warehouse, which starts empty if nothing was committed to it.
+
+    ``files`` lists each file's run and time, see ``read_listed_csv``.  A url takes its
+    first loadable line, a company the first size that any loadable line gives.  Other
+    lines are written with their ``failed_rule`` to the shared work folder.
+    """
+    if warehouse.current() is None:
+        load.write_snapshot({n: spark.createDataFrame([], SCHEMAS[n]) for n in RELATIONAL_TABLES},
+                            warehouse.next_version())
+    work = new_work_dir(spark, "csv_import")
+    cleaned = exports.clean_exports(export_csv.read_listed_csv(spark, path, files), clean_url=False)
+    rule = F.coalesce(exports.failed_rule(), F.when(F.col("company").isNull(), "company_missing")
+                      .when(F.col("position").isNull(), "position_missing"))
+    (cleaned.withColumn("stored_url", F.col("url")).withColumn("url", blank_as_null("url"))
+     .withColumn("failed_rule", rule).write.parquet(f"{work}/lines"))
+    lines = spark.read.parquet(f"{work}/lines")
+    lines.filter("failed_rule IS NOT NULL").write.parquet(f"{work}/rejected")
+
+    loadable = lines.filter("failed_rule IS NULL")
+    order = F.struct("exported_at", "run_id", "stored_url")
+    sizes = (loadable.filter("company_size IS NOT NULL").groupBy("company")
+             .agg(F.min_by("company_size", order).alias("company_size")))
+    first = loadable.groupBy("url").agg(F.min_by(F.struct(*[c for c in lines.columns if c != "url"]), order).alias("r"))
+    first = first.select("url", "r.*").drop("company_size", "stored_url", "failed_rule").join(sizes, "company", "left")
+
+    before = warehouse.tables()
+    new_rows = load.merge_postings(first, before["company"], before["job_posting"], before["job_skill"],
+                                   before["crawl_log"], issued=warehouse.issued())
+    new_rows["crawl_log"] = load.run_log_rows(lines, before["crawl_log"], files.select("run_id", "exported_at"))
+    warehouse.append(new_rows)
+
+
+def warehouse_from_csv(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the export as one CSV file per run and build new relational tables from the files alone.
+
+    Returned are the stored postings with their company and skills.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    export = Tables(spark, root).posting_export
+    path = new_work_dir(spark, "plain_csv")
+    export_csv.write_posting_csv(export, path)
+    written = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select(F.col("_metadata.file_path").alias("file")))
+    run = F.regexp_extract("file", r"/run_id=(-?[0-9]+)/[^/]*$", 1).try_cast("long")
+    times = export.groupBy("run_id").agg(F.min("exported_at").alias("exported_at"))
+    import_csv_files(spark, path, written.withColumn("run_id", run).join(times, "run_id"), wh)
+
+    t = wh.tables()
+    skills = t["job_skill"].groupBy(F.col("posting_id").alias("id")).agg(
+        F.array_sort(F.collect_set("skill_name")).alias("skills"))
+    companies = t["company"].select(F.col("id").alias("company_id"), "company_name", "company_size")
+    return (t["job_posting"].join(companies, "company_id").join(skills, "id", "left")
+            .select("url", "crawl_log_id", "company_name", "company_size", "position", "position_category",
+                    "employment_type", "city", "location", "duration", "salary",
+                    F.coalesce("skills", F.array().cast("array<string>")).alias("skills"), "skill_count"))
+
+
 def end_to_end_refresh(spark: SparkSession, root: str,
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Parse unloaded runs from pages, export, merge, publish views and return skill demand."""

@@ -83,9 +83,23 @@ def read_export_csv(spark: SparkSession, path: str, run_id: int | None = None,
     outside ``run_id=<id>/`` folders, and ``exported_at`` is NULL unless given.
     """
     raw = read_posting_csv_files(spark, path, run_id)
+    return _export_rows(raw.withColumn("exported_at", F.lit(exported_at).cast("timestamp_ntz")))
+
+
+def _export_rows(raw: DataFrame) -> DataFrame:
     cols = [F.when(F.col(n) != "", F.col(n)).alias(n) for n, _ in EXPORT_COLUMNS]
-    typed = raw.select("run_id", *cols)
-    return typed.select(
-        "run_id", F.lit(exported_at).cast("timestamp_ntz").alias("exported_at"),
-        *[F.col(n).try_cast("int").alias(n) if n == "skill_count" else F.col(n)
-          for n, _ in EXPORT_COLUMNS])
+    typed = raw.select("run_id", "exported_at", *cols)
+    return typed.select("run_id", "exported_at", *[
+        F.col(n).try_cast("int").alias(n) if n == "skill_count" else F.col(n) for n, _ in EXPORT_COLUMNS])
+
+
+def read_listed_csv(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """Export-table rows of the crawler CSV files under ``path`` that ``files`` lists.
+
+    ``files`` (file, run_id, exported_at) gives each file's run and time; ``file`` is
+    its full path as Spark's ``_metadata.file_path`` has it.  Folder names say nothing.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in EXPORT_COLUMNS])
+    opts = {k: v for k, v in _READ_OPTIONS.items() if v is not None}
+    lines = spark.read.schema(schema).options(**opts).option("recursiveFileLookup", "true").csv(path)
+    return _export_rows(lines.select("*", F.col("_metadata.file_path").alias("file")).join(F.broadcast(files), "file"))

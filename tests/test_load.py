@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import filecmp
 import glob
 import os
@@ -14,7 +15,7 @@ from support import assert_same_rows, data_dir
 from hirelake.operators import exports, load as load_ops
 from hirelake.plans import load
 from hirelake.sources import csv as export_csv
-from hirelake.sources.tables import RELATIONAL_TABLES, Tables
+from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables
 
 CASES = [
     (load.constraint_audit, load.CONSTRAINT_AUDIT_SQL),
@@ -137,6 +138,30 @@ def test_csv_files_read_back_as_export_rows(spark):
     assert cleaned_back.exceptAll(cleaned_src).count() == 0
 
 
+def test_new_tables_from_csv_files_alone(spark):
+    # Made-up export: two runs, untrimmed and rejected lines, a size known only from a later line.
+    root = tempfile.mkdtemp(prefix="csv-import-")
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+
+    def line(run, at, company, position, url, skills=None, size=None, city=None):
+        return (run, at, company, position, None, None, city, None, None, skills, None, size, None, url)
+
+    rows = [line(2, early, "A", "first", "http://x/1", "SQL, R, SQL"), line(1, late, "A", "later", "http://x/1", size="대기업"),
+            line(1, late, " B ", "second", "http://x/2 "), line(1, late, "B", "untrimmed first", " http://x/2"),
+            line(1, late, None, "no company", "http://x/3"), line(2, early, "C", "bad", "ftp://x/4"),
+            line(2, early, "D", "bad city", "http://x/5", city="nowhere")]
+    spark.createDataFrame(rows, SCHEMAS["posting_export"]).write.parquet(f"{root}/posting_export.parquet")
+    wh = load.Warehouse(spark, f"{root}/wh", f"{root}/missing")
+    for _ in range(2):  # importing again changes nothing
+        got = sorted((r.url, r.crawl_log_id, r.company_name, r.company_size, r.position, r.position_category, r.skills,
+                      r.skill_count) for r in load.warehouse_from_csv(spark, root, wh).collect())
+        assert got == [("http://x/1", 2, "A", "대기업", "first", "기타", ["R", "SQL"], 0),
+                       ("http://x/2", 1, "B", "스타트업", "untrimmed first", "기타", [], 0)]
+        assert sorted((r.id, r.crawled_at, r.total_rows) for r in wh.tables()["crawl_log"].collect()) == [
+            (1, late, 4), (2, early, 3)]
+        assert {n: wh.tables()[n].count() for n in ("company", "job_skill")} == {"company": 2, "job_skill": 2}
+
+
 def test_append_new_is_idempotent(spark):
     existing = spark.createDataFrame([("u1", 1), ("u2", 2)], "url string, v int")
     batch = spark.createDataFrame([("u2", 9), ("u3", 3), ("u3", 3)], "url string, v int")
