@@ -17,6 +17,7 @@ from hirelake.llm.personal_data import personal_data_report
 from hirelake.llm.secrets import secrets_report
 from hirelake.llm.tables import read_table
 from hirelake.llm.token_counts import default_vocabulary, ranked_scores, token_counts
+from hirelake.llm.toxicity import toxicity
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:
@@ -57,3 +58,8 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_dedup(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its group of near-duplicates and whether it is the one that stays."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, as learned from ``labels``."""
+    return toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
