@@ -37,22 +37,24 @@ FEATURE_DISPLAY_NAMES = {
 }
 LABEL = "target"
 WEIGHT = "class_weight"
-FIT_PARTITIONS = 64
+#: Model rows in one partition.  The number of partitions follows from that of the rows alone.
+PARTITION_ROWS = 20_000
 
 
 def model_rows(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Feature vector, label and balanced weight per row, checkpointed for repeated fits.
 
-    Rows are dealt by url over a fixed number of partitions and sorted there: a
-    forest draws its samples by partition, so a seed then gives the same trees
+    Rows are dealt by url over as many partitions as their number calls for, and sorted
+    there: a forest draws its samples by partition, so a seed then gives the same trees
     however the input was partitioned.
     """
     cols = cols or FEATURE_COLUMNS
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(
         features.select("url", *[F.col(c).cast("double").alias(c) for c in cols], LABEL))
     shared_root(features.sparkSession)
-    return (with_class_weights(assembled, LABEL, WEIGHT).repartition(FIT_PARTITIONS, "url")
-            .sortWithinPartitions("url").checkpoint(eager=True))
+    rows = with_class_weights(assembled, LABEL, WEIGHT).checkpoint(eager=True)
+    partitions = max(1, -(-rows.count() // PARTITION_ROWS))
+    return rows.repartition(partitions, "url").sortWithinPartitions("url").checkpoint(eager=True)
 
 
 def require_two_classes(rows: DataFrame) -> int:

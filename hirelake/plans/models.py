@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import evaluation, exports, features, models
+from hirelake.operators.leave_one_out import leave_one_out
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
 
 
-def model_rows(spark: SparkSession, root: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     cleaned = exports.clean_exports(Tables(spark, root).posting_export)
-    return models.model_rows(features.feature_matrix(exports.latest_posting_values(cleaned, features.SOURCE_COLUMNS)))
+    return features.feature_matrix(exports.latest_posting_values(cleaned, features.SOURCE_COLUMNS))
+
+
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    return models.model_rows(feature_matrix(spark, root))
 
 
 def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +50,21 @@ def cross_val_predict(spark: SparkSession, root: str, folds: int = 5,
                                     leave_one_out=leave_one_out)
 
 
+def leave_one_out_baseline(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The logistic regression's prediction of every model row from a fit to all others.
+
+    Every row is a fold of its own.  The number of folds and the mean and standard
+    deviation of their scores are written to ``<out_dir>/scores``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "leave_one_out_baseline")
+    rows = feature_matrix(spark, root).checkpoint(eager=True)
+    leave_one_out(rows).write.parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    folds = predictions.select(F.col("url").alias("fold"), F.col("target").alias("label"), "prediction")
+    evaluation.cv_score(folds, "logistic").write.parquet(f"{out_dir}/scores")
+    return predictions
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Twelve most important features of a 200-tree balanced forest."""
     return models.feature_importance(model_rows(spark, root))

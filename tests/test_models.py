@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 from hirelake.operators import exports, models
 from hirelake.operators.features import FEATURE_COLUMNS
+from hirelake.operators.leave_one_out import leave_one_out
 from hirelake.plans import models as model_jobs
 from hirelake.sources.tables import Tables
 
@@ -126,3 +127,49 @@ def test_unlabelled_postings_are_scored_by_the_saved_forest(spark, tmp_path):
     a, b = (sorted(map(tuple, models.score_with_forest(unlabelled, f"{tmp_path}/{x}").collect())) for x in "ab")
     assert a == b and len(a) == unlabelled.count() > 0
     assert all(0 <= p <= 1 and label == (p > 0.5) for _, p, label in a)
+
+
+def held_out_probabilities(rows):
+    """Each row's probability from an exact fit to all other rows."""
+    x = np.array([r[1:-1] for r in rows], float)
+    y = np.array([1.0 if r[-1] else -1.0 for r in rows])
+    found = {}
+    for i, row in enumerate(rows):
+        rest = np.arange(len(rows)) != i
+        size = {c: (y[rest] == c).sum() for c in (-1.0, 1.0)}
+        weights = np.array([rest.sum() / (2 * size[c]) for c in y[rest]])
+        theta = newton_logistic(x[rest], y[rest], weights)
+        found[row[0]] = 1 / (1 + np.exp(-(x[i] @ theta[:-1] + theta[-1])))
+    return found
+
+
+@pytest.mark.parametrize("count", [7, 60, 400])
+def test_leave_one_out_equals_a_fit_for_every_row(spark, count):
+    # Made-up model rows: few kinds of postings, of which one in nine has the other target.
+    rng = np.random.default_rng(count)
+    kinds = [(int(rng.integers(0, 9)), int(rng.integers(0, 5)), int(rng.integers(0, 3)), int(rng.integers(0, 4)),
+              *rng.integers(0, 2, size=10).tolist()) for _ in range(40)]
+    rows = [(f"u{i}", *kinds[i % 40], int((kinds[i % 40][0] > 4) ^ (i % 9 == 0))) for i in range(count)]
+    rows += [("v0", *kinds[0], 0), ("v1", *kinds[0], 0), ("v2", *kinds[1], 1), ("v3", *kinds[1], 1)]
+    expected = held_out_probabilities(rows)
+    table = spark.createDataFrame(rows, ["url", *FEATURE_COLUMNS, "target"]).withColumn("target", F.col("target").cast("int"))
+    for block in (5, 500):
+        got = leave_one_out(table, block=block).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert r.probability == pytest.approx(expected[r.url], rel=0.005)
+            assert r.prediction == (r.probability > 0.5)
+
+
+def test_leave_one_out_needs_two_rows_of_each_class(spark):
+    rows = [(f"u{i}", 1, 1, 0, 0, *([0] * 10), int(i == 0)) for i in range(5)]
+    with pytest.raises(ValueError, match="two rows of each"):
+        leave_one_out(spark.createDataFrame(rows, ["url", *FEATURE_COLUMNS, "target"]))
+
+
+def test_leave_one_out_job_scores_its_predictions(spark, tmp_path):
+    rows = model_jobs.leave_one_out_baseline(spark, data_dir("sf0.01"), str(tmp_path)).collect()
+    right = [r.prediction == r.target for r in rows]
+    score = spark.read.parquet(f"{tmp_path}/scores").first()
+    assert score.folds == len(rows) and score.mean_macro_f1 == pytest.approx(np.mean(right))
+    assert score.std_macro_f1 == pytest.approx(np.std(right))
