@@ -89,23 +89,26 @@ def link_rejections(anchors: DataFrame) -> DataFrame:
                    .orderBy("run_id", "outcome"))
 
 
+def kept_links(anchors: DataFrame) -> DataFrame:
+    """One row per (run, url): its first good anchor, in no order."""
+    return anchors.filter(F.col("outcome") == "kept").select("run_id", "url", "company", "position")
+
+
 def posting_links(anchors: DataFrame) -> DataFrame:
-    """One row per (run, url): its first good anchor, numbered in discovery order.
+    """``kept_links`` numbered in discovery order.
 
-    ``link_order`` is the page's offset within the run (a running sum over
-    one row per page) plus the link's rank within its page.
+    The links of a page travel as one array.  A running sum over the pages of a run
+    gives the number of links before each page, and a link's place in the array the rest.
     """
-    kept = anchors.filter(F.col("outcome") == "kept").select(
-        "run_id", "page_no", "page_id", "anchor_pos", "url", "company", "position")
-    per_page = kept.groupBy("run_id", "page_no", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = anchors.filter(F.col("outcome") == "kept")
+    per_page = kept.groupBy("run_id", "page_no", "page_id").agg(
+        F.array_sort(F.collect_list(F.struct("anchor_pos", "url", "company", "position"))).alias("links"))
     before = (Window.partitionBy("run_id").orderBy("page_no", "page_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_page.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    in_page = Window.partitionBy("run_id", "page_no", "page_id").orderBy("anchor_pos")
-    numbered = (kept.join(offsets.drop("n"), ["run_id", "page_no", "page_id"])
-                    .withColumn("link_order",
-                                (F.col("offset") + F.row_number().over(in_page)).cast("int")))
-    return numbered.select("run_id", "link_order", "url", "company", "position")
+    offsets = per_page.withColumn("offset", F.coalesce(F.sum(F.size("links")).over(before), F.lit(0)))
+    return (offsets.select("run_id", "offset", F.posexplode("links").alias("place", "link"))
+            .select("run_id", (F.col("offset") + F.col("place") + 1).cast("int").alias("link_order"),
+                    "link.url", "link.company", "link.position"))
 
 
 def run_times(listing_page: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,24 +156,28 @@ def export_postings_csv(spark: SparkSession, root: str, out_dir: str | None = No
     return export_csv.read_posting_csv_files(spark, out_dir)
 
 
-def import_csv_files(spark: SparkSession, path: str, files: DataFrame, warehouse: Warehouse) -> None:
+def import_csv_files(spark: SparkSession, path: str, files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load crawler CSV files into a warehouse, which starts empty if nothing was committed to it.
 
     ``files`` lists each file's run and time, see ``read_listed_csv``.  A url takes its
     first loadable line, a company the first size that any loadable line gives.  Other
-    lines are written with their ``failed_rule`` to the shared work folder.
+    lines are written with their ``failed_rule`` to the shared work folder, and returned.
     """
     if warehouse.current() is None:
         load.write_snapshot({n: spark.createDataFrame([], SCHEMAS[n]) for n in RELATIONAL_TABLES},
                             warehouse.next_version())
     work = new_work_dir(spark, "csv_import")
-    cleaned = exports.clean_exports(export_csv.read_listed_csv(spark, path, files), clean_url=False)
+    raw = export_csv.read_listed_csv(spark, path, files)
+    cleaned = exports.clean_exports(raw.filter(F.col("malformed_line").isNull()), clean_url=False)
     rule = F.coalesce(exports.failed_rule(), F.when(F.col("company").isNull(), "company_missing")
                       .when(F.col("position").isNull(), "position_missing"))
     (cleaned.withColumn("stored_url", F.col("url")).withColumn("url", blank_as_null("url"))
      .withColumn("failed_rule", rule).write.parquet(f"{work}/lines"))
     lines = spark.read.parquet(f"{work}/lines")
-    lines.filter("failed_rule IS NOT NULL").write.parquet(f"{work}/rejected")
+    malformed = (raw.filter(F.col("malformed_line").isNotNull()).select("run_id", "exported_at", "company", "malformed_line")
+                 .withColumn("failed_rule", F.lit("malformed_line")))
+    (lines.filter("failed_rule IS NOT NULL").unionByName(malformed, allowMissingColumns=True)
+     .write.parquet(f"{work}/rejected"))
 
     loadable = lines.filter("failed_rule IS NULL")
     order = F.struct("exported_at", "run_id", "stored_url")
@@ -186,6 +191,7 @@ def import_csv_files(spark: SparkSession, path: str, files: DataFrame, warehouse
                                    before["crawl_log"], issued=warehouse.issued())
     new_rows["crawl_log"] = load.run_log_rows(lines, before["crawl_log"], files.select("run_id", "exported_at"))
     warehouse.append(new_rows)
+    return spark.read.parquet(f"{work}/rejected")
 
 
 def warehouse_from_csv(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -332,17 +338,33 @@ def _catalog_marts(spark: SparkSession, database: str) -> list[str]:
     return [f"{database}.{name}" for name in MART_VIEW_SQL]
 
 
-def catalog_mart_views(spark: SparkSession, root: str, database: str = "hirelake_marts") -> DataFrame:
-    """Store the relational tables and the five mart views in a database of the catalog.
+def store_missing_tables(spark: SparkSession, root: str, database: str) -> None:
+    """Copy the relational tables into a database that lacks them; those it has stay as they are.
 
-    The database is created if missing.  Publishing again stores the tables as they
-    are now.  Returned is what another session sees: each view's rows and columns.
+    Each copy gets a folder of its own under the database's location.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    path = new_work_dir(spark, "catalog_tables")
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     for name in RELATIONAL_TABLES:
-        (read_table(spark, root, name).write.mode("overwrite").option("path", f"{path}/{name}")
-         .saveAsTable(f"{database}.{name}"))
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            (read_table(spark, root, name).write.option("path", f"{location}/{name}-{uuid.uuid4().hex[:8]}")
+             .saveAsTable(f"{database}.{name}"))
+
+
+def default_database(root: str) -> str:
+    """A database name of its own for every folder of tables."""
+    return f"hirelake_marts_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
+def catalog_mart_views(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Publish the relational tables and the five mart views in a database of the catalog.
+
+    The database is created if missing.  Tables that it already has are kept, with all
+    rows added to them since; only the views are made anew.  Returned is what another
+    session sees: each view's rows and columns.
+    """
+    database = database or default_database(root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    store_missing_tables(spark, root, database)
     other = spark.newSession()
     views = [(name, other.table(name)) for name in _catalog_marts(spark, database)]
     return spark.createDataFrame(

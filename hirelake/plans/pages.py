@@ -24,17 +24,17 @@ def link_rejection_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fragment_duplicate_links(spark: SparkSession, root: str) -> DataFrame:
-    return pages.fragment_duplicates(pages.posting_links(_anchors(spark, root)))
+    return pages.fragment_duplicates(pages.kept_links(_anchors(spark, root)))
 
 
 def unfetched_links(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return pages.unfetched_links(pages.posting_links(_anchors(spark, root)), t.detail_page)
+    return pages.unfetched_links(pages.kept_links(_anchors(spark, root)), t.detail_page)
 
 
 def posting_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    links = pages.posting_links(_anchors(spark, root))
+    links = pages.kept_links(_anchors(spark, root))
     return pages.posting_lifecycle(links, pages.run_times(t.listing_page))
 
 
@@ -45,7 +45,7 @@ def posting_repost_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def new_postings_per_run(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    links = pages.posting_links(_anchors(spark, root))
+    links = pages.kept_links(_anchors(spark, root))
     runs = pages.run_times(t.listing_page)
     return pages.new_postings_per_run(links, runs, pages.posting_lifecycle(links, runs))
 
@@ -67,7 +67,7 @@ def tag_skills(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_postings(listing_page: DataFrame, detail_page: DataFrame) -> DataFrame:
     """Flat posting records of every crawl run found in the page tables."""
-    links = pages.posting_links(pages.posting_anchors(listing_page))
+    links = pages.kept_links(pages.posting_anchors(listing_page))
     return pages.build_postings(links, detail_page)
 
 

@@ -33,7 +33,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": None,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "mode": "FAILFAST",
+    "encoding": "UTF-8", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed_line",
 }
 
 
@@ -60,18 +60,30 @@ def write_posting_csv(postings: DataFrame, path: str) -> None:
         .mode("errorifexists").csv(path))
 
 
+def read_csv_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The twelve fields of every line, its ``file``, and ``malformed_line``.
+
+    A line with more or fewer than twelve fields has its text in ``malformed_line``,
+    which is NULL for all others.  Lines may end in a line feed with or without a
+    carriage return before it.
+    """
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*(n for n, _ in EXPORT_COLUMNS), "malformed_line"]])
+    opts = {k: v for k, v in (_READ_OPTIONS | options).items() if v is not None}
+    lines = spark.read.schema(schema).options(**opts).csv(path)
+    return (lines.withColumn("file", F.col("_metadata.file_path"))
+            .withColumn("url", F.regexp_replace("url", "\r$", "")))
+
+
 def read_posting_csv_files(spark: SparkSession, path: str, run_id: int | None = None) -> DataFrame:
-    """Read crawler exports as strings, NULL as empty.
+    """Read crawler exports as strings, NULL as empty, without malformed lines.
 
     Folders written by :func:`write_posting_csv` name each file's run; for files
     outside such folders, ``run_id`` says which run wrote them.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in EXPORT_COLUMNS])
-    opts = {k: v for k, v in _READ_OPTIONS.items() if v is not None}
-    df = spark.read.schema(schema).options(**opts).csv(path)
+    lines = read_csv_lines(spark, path).filter(F.col("malformed_line").isNull())
     run = F.col("run_id") if run_id is None else F.lit(run_id)
-    return df.select(run.cast("long").alias("run_id"),
-                     *[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in EXPORT_COLUMNS])
+    return lines.select(run.cast("long").alias("run_id"),
+                        *[F.coalesce(F.col(n), F.lit("")).alias(n) for n, _ in EXPORT_COLUMNS])
 
 
 def read_export_csv(spark: SparkSession, path: str, run_id: int | None = None,
@@ -86,10 +98,10 @@ def read_export_csv(spark: SparkSession, path: str, run_id: int | None = None,
     return _export_rows(raw.withColumn("exported_at", F.lit(exported_at).cast("timestamp_ntz")))
 
 
-def _export_rows(raw: DataFrame) -> DataFrame:
+def _export_rows(raw: DataFrame, *more: str) -> DataFrame:
     cols = [F.when(F.col(n) != "", F.col(n)).alias(n) for n, _ in EXPORT_COLUMNS]
-    typed = raw.select("run_id", "exported_at", *cols)
-    return typed.select("run_id", "exported_at", *[
+    typed = raw.select("run_id", "exported_at", *more, *cols)
+    return typed.select("run_id", "exported_at", *more, *[
         F.col(n).try_cast("int").alias(n) if n == "skill_count" else F.col(n) for n, _ in EXPORT_COLUMNS])
 
 
@@ -98,8 +110,7 @@ def read_listed_csv(spark: SparkSession, path: str, files: DataFrame) -> DataFra
 
     ``files`` (file, run_id, exported_at) gives each file's run and time; ``file`` is
     its full path as Spark's ``_metadata.file_path`` has it.  Folder names say nothing.
+    Malformed lines are rows too, with their text in ``malformed_line``.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in EXPORT_COLUMNS])
-    opts = {k: v for k, v in _READ_OPTIONS.items() if v is not None}
-    lines = spark.read.schema(schema).options(**opts).option("recursiveFileLookup", "true").csv(path)
-    return _export_rows(lines.select("*", F.col("_metadata.file_path").alias("file")).join(F.broadcast(files), "file"))
+    lines = read_csv_lines(spark, path, recursiveFileLookup="true")
+    return _export_rows(lines.join(files, "file"), "malformed_line")

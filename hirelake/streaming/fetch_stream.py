@@ -51,24 +51,28 @@ def detail_parse(fetches: DataFrame) -> DataFrame:
                          "location", "duration", "salary", "skills", "skill_count")
 
 
+NEWEST_ID_SCHEMA = T.StructType([T.StructField("newest_id", T.LongType())])
 FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType()),
     T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("http_status", T.IntegerType())])
 
 
-def first_seen_urls(fetches: DataFrame) -> DataFrame:
-    """The earliest fetch of each url, in the micro-batch that first brings the url.
+def first_fetches(fetches: DataFrame) -> DataFrame:
+    """The first fetch of every url that a micro-batch brings, and the url's newest fetch (update mode)."""
+    first = {c: F.min_by(c, "fetch_id").alias(c) for c in ("run_id", "fetched_at", "http_status")}
+    return fetches.groupBy("url").agg(F.min("fetch_id").alias("fetch_id"), *first.values(),
+                                      F.max("fetch_id").alias("newest_id"))
+
+
+def new_urls(firsts: DataFrame, before: DataFrame) -> DataFrame:
+    """Of a batch's ``first_fetches``, the urls that no earlier batch had.
 
-    For update mode, which returns every url of a batch.  All rows of a batch
-    share one current time, also when it is replayed, so a url is new where the
-    time it was first seen at is the present one.
+    Fetches arrive in the order of their ids, so those are first seen after the
+    newest fetch of the batches ``before``.
     """
-    first = {c: F.min_by(c, "fetch_id").alias(c) for c in ("run_id", "fetched_at", "http_status")}
-    return (fetches.withColumn("now", F.current_timestamp()).groupBy("url")
-            .agg(F.min("fetch_id").alias("fetch_id"), *first.values(),
-                 F.min("now").alias("seen_at"))
-            .filter(F.col("seen_at") == F.current_timestamp()).drop("seen_at"))
+    last = before.select(F.max("newest_id")).scalar()
+    return firsts.filter(last.isNull() | (F.col("fetch_id") > last)).drop("newest_id")
 
 
 def hourly_partials(fetches: DataFrame) -> DataFrame:
@@ -141,9 +145,14 @@ class BatchTable:
         schema = "committed boolean, batch_id long, attempt string"
         return if_present(lambda: self.spark.read.schema(schema).parquet(f"{self.path}/commits"))
 
+    def _attempt(self, batch_id: int) -> str | None:
+        """The attempt that counts for a batch; only that batch's markers are listed."""
+        folder = f"{self.path}/commits/batch_id={batch_id}"
+        marks = if_present(lambda: self.spark.read.schema("committed boolean, attempt string").parquet(folder))
+        return None if marks is None else marks.agg(F.min("attempt")).first()[0]
+
     def committed(self, batch_id: int) -> bool:
-        c = self._commits()
-        return c is not None and c.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return self._attempt(batch_id) is not None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         if self.committed(batch_id):
@@ -154,24 +163,23 @@ class BatchTable:
         marker.coalesce(1).write.parquet(
             f"{self.path}/commits/batch_id={batch_id}/attempt={attempt}")
 
-    def read_with_batch(self, schema: T.StructType, only: int | None = None) -> DataFrame:
-        """Committed rows with their ``batch_id``, of every batch or of one."""
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Committed rows of every batch."""
         commits = self._commits()
         if commits is None:
-            return self.spark.createDataFrame(
-                [], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+            return self.spark.createDataFrame([], schema)
         first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("attempt", T.StringType())])
-        data = (self.spark.read.schema(full).option("basePath", f"{self.path}/data")
-                .parquet(f"{self.path}/data"))
-        if only is not None:
-            data, first = data.filter(F.col("batch_id") == only), first.filter(F.col("batch_id") == only)
-        return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-    def read(self, schema: T.StructType, only: int | None = None) -> DataFrame:
-        """Committed rows of every batch, or of one."""
-        return self.read_with_batch(schema, only).drop("batch_id")
+        data = self.spark.read.schema(full).parquet(f"{self.path}/data")
+        return data.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+    def read_batch(self, schema: T.StructType, batch_id: int) -> DataFrame:
+        """Committed rows of one batch; the folders of others are not looked at."""
+        attempt = self._attempt(batch_id)
+        if attempt is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
 
 
 HOURLY_PARTIAL_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()),

@@ -53,16 +53,21 @@ def stream_detail_parse(spark: SparkSession, root: str, out_dir: str | None = No
 
 def start_first_seen_urls(spark: SparkSession, root: str, out_dir: str,
                           available_now: bool = False, max_files: int | None = None):
-    seen = fs.first_seen_urls(_fetches(spark, root, max_files))
+    firsts = fs.first_fetches(_fetches(spark, root, max_files))
     table = fs.BatchTable(spark, f"{out_dir}/first_seen")
+    newest = fs.BatchTable(spark, f"{out_dir}/newest")
 
     def per_batch(df, batch_id):
         if table.committed(batch_id):  # a replay, which must still bring the state forward
             df.write.format("noop").mode("overwrite").save()
-        else:
-            table.write(df, batch_id)
+            return
+        df = df.persist()
+        before = newest.read_batch(fs.NEWEST_ID_SCHEMA, batch_id - 1)
+        newest.write(df.select("newest_id").unionByName(before).agg(F.max("newest_id").alias("newest_id")), batch_id)
+        table.write(fs.new_urls(df, before), batch_id)
+        df.unpersist()
 
-    return _writer(seen, out_dir, available_now, "update").foreachBatch(per_batch).start()
+    return _writer(firsts, out_dir, available_now, "update").foreachBatch(per_batch).start()
 
 
 def stream_first_seen_urls(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -112,13 +117,13 @@ def start_fetch_status_hourly(spark: SparkSession, root: str, out_dir: str,
 
     def per_batch(df, batch_id):
         partials.write(fs.hourly_partials(df), batch_id)
-        before = newest.read(fs.NEWEST_SCHEMA, batch_id - 1)
+        before = newest.read_batch(fs.NEWEST_SCHEMA, batch_id - 1)
         latest = before.unionByName(df.agg(F.max("fetched_at").alias("newest")))
         newest.write(latest.agg(F.max("newest").alias("newest")), batch_id)
         # Rows for hours that were final before come too late for the final table.
-        counted = partials.read(fs.HOURLY_PARTIAL_SCHEMA, batch_id).filter(~fs.is_final(before))
-        hours = fs.hourly_totals(counted.unionByName(still_open.read(fs.HOURLY_PARTIAL_SCHEMA, batch_id - 1)))
-        final = fs.is_final(newest.read(fs.NEWEST_SCHEMA, batch_id))
+        counted = partials.read_batch(fs.HOURLY_PARTIAL_SCHEMA, batch_id).filter(~fs.is_final(before))
+        hours = fs.hourly_totals(counted.unionByName(still_open.read_batch(fs.HOURLY_PARTIAL_SCHEMA, batch_id - 1)))
+        final = fs.is_final(newest.read_batch(fs.NEWEST_SCHEMA, batch_id))
         still_open.write(hours.filter(~final).drop("failed"), batch_id)
         finals.write(hours.filter(final), batch_id)
 

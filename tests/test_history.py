@@ -141,5 +141,9 @@ def test_catalog_views_ignore_temporary_ones(spark):
         added = spark.createDataFrame([(-1, 1, "made-up skill")], SCHEMAS["job_skill"])
         added.write.insertInto("published_marts.job_skill")
         assert spark.newSession().table("published_marts.mart_skill_demand").count() == before + 1
+        again = {r.view_name: r.row_count for r in load.catalog_mart_views(spark, root, "published_marts").collect()}
+        assert again["mart_skill_demand"] == before + 1  # publishing keeps the rows added since
+        files = spark.table("published_marts.job_skill").inputFiles()
+        assert files and all("/published_marts.db/" in f for f in files)
     finally:
         spark.catalog.dropTempView("company")

@@ -239,3 +239,23 @@ def test_runs_without_postings_are_logged_as_failed(spark):
     runs = spark.sql("SELECT 990099L AS run_id, TIMESTAMP_NTZ '2026-06-01 00:00:00' AS exported_at")
     log = load_ops.run_log_rows(exports.clean_exports(t.posting_export.limit(0)), t.crawl_log, runs).collect()
     assert [(r.id, r.status, r.total_rows) for r in log] == [(990099, "failed", 0)]
+
+
+def test_csv_files_with_carriage_returns_and_short_lines(spark, tmp_path):
+    # Made-up crawler files: Windows line ends, a field with a line break, and lines with too few fields.
+    header = ",".join(h for _, h in export_csv.EXPORT_COLUMNS)
+    line = "A사,{},정규직,서울 중구,서울,,,SQL,1,스타트업,기타,http://x/{}"
+    text = "\r\n".join([header, line.format("분석가", 1), "A사,분석가", line.format('"두 줄\n분석가"', 2), "B사", line.format("기획", 3)])
+    for run in (7, 8):
+        (tmp_path / f"{run}.csv").write_bytes(b"\xef\xbb\xbf" + text.encode() + b"\r\n")
+    rows = export_csv.read_export_csv(spark, f"{tmp_path}/7.csv", run_id=7).orderBy("url").collect()
+    assert [(r.url, r.position) for r in rows] == [("http://x/1", "분석가"), ("http://x/2", "두 줄\n분석가"), ("http://x/3", "기획")]
+
+    files = (spark.read.format("binaryFile").load(f"{tmp_path}/*.csv").select(F.col("_metadata.file_path").alias("file"))
+             .withColumn("run_id", F.regexp_extract("file", "([0-9]+).csv$", 1).cast("long"))
+             .withColumn("exported_at", F.lit("2026-01-01").cast("timestamp_ntz")))
+    warehouse = load.Warehouse(spark, f"{tmp_path}/warehouse", "")
+    rejected = load.import_csv_files(spark, str(tmp_path), files, warehouse).collect()
+    assert sorted((r.run_id, r.failed_rule, r.malformed_line.strip()) for r in rejected) == [
+        (run, "malformed_line", text) for run in (7, 8) for text in ("A사,분석가", "B사")]
+    assert sorted(r.url for r in warehouse.tables()["job_posting"].collect()) == ["http://x/1", "http://x/2", "http://x/3"]

@@ -14,7 +14,7 @@ from support import assert_same_rows, data_dir
 from hirelake.operators import pages
 from hirelake.sources.tables import Tables
 from hirelake.streaming import jobs
-from hirelake.streaming.fetch_stream import BatchTable
+from hirelake.streaming.fetch_stream import BatchTable, first_fetches
 
 
 def split_log(spark, scale: str, parts: int):
@@ -144,3 +144,32 @@ def test_final_hours_emitted_once_when_closed(spark):
                         > F.lit(newest) - F.expr("INTERVAL 72 HOURS")).count() == 0
     # A final hour's counts equal its total over the whole log.
     same(final, totals.join(final.select("window_start"), "window_start", "left_semi"))
+
+
+def test_first_seen_urls_are_emitted_once_whatever_the_clock_says(spark):
+    # Made-up fetches, whose urls return in later files.
+    plan = first_fetches(spark.createDataFrame([], "fetch_id long, run_id long, url string, fetched_at timestamp_ntz, "
+                                                   "http_status int"))._jdf.queryExecution().toString()
+    assert "current_timestamp" not in plan
+
+    def fetches(first, urls):
+        rows = [(first + i, 1, u, None, 200, "<p>x</p>") for i, u in enumerate(urls)]
+        return spark.createDataFrame(rows, "fetch_id long, run_id long, url string, fetched_at timestamp_ntz, "
+                                           "http_status int, html string")
+
+    root, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    add_chunk(root, fetches(1, ["a", "b", "a"]), 0)
+    jobs.stream_first_seen_urls(spark, root, out, max_files=1)
+    add_chunk(root, fetches(4, ["a", "c"]), 1)
+    add_chunk(root, fetches(6, ["c", "b", "d"]), 2)
+    rows = jobs.stream_first_seen_urls(spark, root, out, max_files=1).collect()
+    assert sorted((r.url, r.fetch_id) for r in rows) == [("a", 1), ("b", 2), ("c", 5), ("d", 8)]
+
+
+def test_a_batch_is_read_without_the_others(spark):
+    t = BatchTable(spark, tempfile.mkdtemp(prefix="bt-"))
+    for i in range(3):
+        t.write(spark.createDataFrame([(i, "a")], "run_id long, url string"), i)
+    one = t.read_batch(t.read(spark.createDataFrame([], "run_id long, url string").schema).schema, 1)
+    assert [tuple(r) for r in one.collect()] == [(1, "a")] and all("batch_id=1/" in f for f in one.inputFiles())
+    assert t.read_batch(one.schema, 7).count() == 0
