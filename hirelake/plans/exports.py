@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import evaluation, exports, features, history
+from hirelake.operators.run_summaries import RunSummaries
 from hirelake.plans.marts import _mean, _pct
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
@@ -29,6 +30,17 @@ def read_posting_csv(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
+def skill_demand_any_period(spark: SparkSession, root: str, days: int = 90, summaries: str | None = None) -> DataFrame:
+    """Skill demand among the postings listed in the ``days`` before each run.
+
+    Runs that ``summaries`` (a folder) lacks are summarised first; the answer comes
+    from the summaries alone.
+    """
+    stored = RunSummaries(spark, summaries or new_work_dir(spark, "run_summaries"))
+    stored.add(exports.clean_exports(stored.unknown(Tables(spark, root).posting_export)))
+    return stored.demand(days)
+
+
 def export_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Export rows set aside by validation, each with the first rule it fails."""
     _, rejected = exports.validate_exports(_cleaned(spark, root))
