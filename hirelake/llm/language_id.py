@@ -1,11 +1,11 @@
 """Language identification by prediction by partial matching.
 
 Each language has a tree of byte contexts of up to ``ORDER`` bytes, counted over
-a sample of its labelled texts and then frozen.  A byte costs its code length in
-the longest context that the tree knows; a byte new to that context costs an
-escape and is coded in the next shorter one, where bytes that the longer context
-already offers are left out.  The language that codes a text in the fewest bits
-is its language.
+a sample of its labelled texts and then frozen; contexts that occur once are left
+out.  A byte costs its code length in the longest context that the tree knows; a
+byte new to that context costs an escape and is coded in the next shorter one,
+where bytes that the longer context already offers are left out.  The language
+that codes a text in the fewest bits is its language.
 
 The frozen trees are compiled into two tables over all known contexts: the next
 context and the cost in every language, by context and byte.  Whole texts are
@@ -14,7 +14,6 @@ then scored with a few table look-ups per byte.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +24,7 @@ from pyspark.sql import functions as F
 ORDER = 3
 #: At most so many labelled rows of each language are learned from.
 SAMPLE_ROWS = 400
-#: At most so many contexts are kept, the most frequent ones.
-MAX_CONTEXTS = 12_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Everything in ASCII but letters counts as a space.
 _SPACES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 _BLOCK = 1 << 16
@@ -79,7 +75,7 @@ def count_contexts(sample: DataFrame, order: int = ORDER) -> DataFrame:
 class ContextModel:
     """Frozen context trees of all languages as look-up tables."""
 
-    def __init__(self, counts: pd.DataFrame, order: int = ORDER, max_contexts: int = MAX_CONTEXTS):
+    def __init__(self, counts: pd.DataFrame, order: int = ORDER):
         self.order = order
         self.langs = sorted(counts["lang"].unique())
         used = np.unique(counts["gram"][counts["size"] == 1].to_numpy())
@@ -91,9 +87,8 @@ class ContextModel:
         counts = counts.assign(context=grams >> 8, byte=self.classes[grams & 255],
                                lang=np.searchsorted(self.langs, counts["lang"]))
         totals = counts[counts["size"] > 1].groupby(["size", "context"])["n"].sum()
-        least = max(2, totals.nlargest(max_contexts + 1).iloc[-1] + 1 if len(totals) > max_contexts else 2)
         # A context is at least as frequent as any that it begins or ends, so the kept ones form trees.
-        kept = totals[totals >= least].index.sort_values()
+        kept = totals[totals >= 2].index.sort_values()
         numbers = {(0, 0): 0} | {(size - 1, context): i for i, (size, context) in enumerate(kept, 1)}
 
         uniform = np.full((len(self.langs), width), 1 / 256)
@@ -137,8 +132,7 @@ class ContextModel:
         return total, len(data)
 
 
-def identify_languages(docs: DataFrame, order: int = ORDER, sample_rows: int = SAMPLE_ROWS,
-                       max_contexts: int = MAX_CONTEXTS) -> DataFrame:
+def identify_languages(docs: DataFrame, order: int = ORDER, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with one more column ``language``: lang_pred, score, bits_per_byte.
 
     Only the text enters a prediction.  ``score`` is the probability of the
@@ -149,14 +143,14 @@ def identify_languages(docs: DataFrame, order: int = ORDER, sample_rows: int = S
     * Equal code lengths: the first language in code-point order.
     """
     counts = count_contexts(training_sample(docs, sample_rows), order).toArrow().to_pandas()
-    model = ContextModel(counts, order, max_contexts) if len(counts) else None
+    model = ContextModel(counts, order) if len(counts) else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, rows = shared.value, []
         for text in texts:
-            if model is None or text is None or not _LETTER.search(text):
+            if model is None or text is None or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0, None))
                 continue
             bits, size = model.bits(text)
