@@ -50,8 +50,9 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), salts: int = 64
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")
                        if carry else F.lit(None).cast("int").alias("carried"),
                        content.alias("content")).withColumn("digest", digest(F.col("content")))
-    shared = (rows.groupBy("digest").count().filter("count > 1")
-              .select("digest", F.lit(True).alias("shared")))
+    # Stored, the grouped side is read as plain rows, and Spark can split a digest that many rows share.
+    shared = written(rows.groupBy("digest").count().filter("count > 1")
+                     .select("digest", F.lit(True).alias("shared")), "exact_dedup")
     marked = written(
         rows.join(shared, "digest", "left")
         .select("doc_id", "carried", "digest", F.expr("if(shared, content, null)").alias("content"))
@@ -59,14 +60,14 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), salts: int = 64
 
     copies = marked.filter("content is not null")
     order = F.coalesce("doc_id", F.lit(_LOWEST))
-    winners = (
+    winners = written(
         copies.withColumn("salt", F.pmod("row_id", F.lit(salts)))
         .groupBy("digest", "salt", "content")
         .agg(F.max(order).alias("top"), F.max_by("row_id", order).alias("top_row"),
              F.count(F.lit(1)).alias("size"))
         .groupBy("digest", "content")
         .agg(F.max("top").alias("top"), F.max_by("top_row", "top").alias("top_row"),
-             F.sum("size").alias("size")))
+             F.sum("size").alias("size")), "exact_dedup")
     compared = copies.join(winners, ["digest", "content"]).select(
         "doc_id", F.when(F.col("top") != _LOWEST, F.col("top")).alias("keep_id"),
         F.col("size").alias("group_size"), (F.col("row_id") == F.col("top_row")).alias("kept"),
