@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from hirelake.llm.tables import written
 from hirelake.llm.words import lower_ascii
 
+#: Over so many join keys the rows of one digest are spread.
+SPREAD = 16
 _LOWEST = -(1 << 63)
 
 
@@ -50,16 +52,19 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), salts: int = 64
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")
                        if carry else F.lit(None).cast("int").alias("carried"),
                        content.alias("content")).withColumn("digest", digest(F.col("content")))
-    # Stored, the grouped side is read as plain rows, and Spark can split a digest that many rows share.
-    shared = written(rows.groupBy("digest").count().filter("count > 1")
-                     .select("digest", F.lit(True).alias("shared")), "exact_dedup")
+    # Each shared digest meets its rows once per spread, so that rows with one text are dealt to many tasks.
+    rows = rows.withColumn("spread", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    shared = (rows.groupBy("digest").count().filter("count > 1")
+              .select("digest", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"),
+                      F.lit(True).alias("shared")))
     marked = written(
-        rows.join(shared, "digest", "left")
+        rows.join(shared, ["digest", "spread"], "left")
         .select("doc_id", "carried", "digest", F.expr("if(shared, content, null)").alias("content"))
         .withColumn("row_id", F.monotonically_increasing_id()), "exact_dedup")
 
     copies = marked.filter("content is not null")
     order = F.coalesce("doc_id", F.lit(_LOWEST))
+    # Stored, the winners are read as plain rows, and Spark can split a text that many rows share.
     winners = written(
         copies.withColumn("salt", F.pmod("row_id", F.lit(salts)))
         .groupBy("digest", "salt", "content")
