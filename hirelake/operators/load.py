@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -125,7 +126,8 @@ def constraint_audit(company: DataFrame, crawl_log: DataFrame, job_posting: Data
 
 def write_snapshot(tables: dict[str, DataFrame], path: str,
                    base: dict[str, list[str]] | None = None,
-                   partition_postings: bool = True, issued: dict[str, int] | None = None) -> str:
+                   partition_postings: bool = True, issued: dict[str, int] | None = None,
+                   before_commit: Callable[[str], dict] | None = None) -> str:
     """Write tables as typed Parquet under ``path``, then commit a manifest.
 
     A snapshot's table is the union of the folders its manifest lists:
@@ -136,7 +138,8 @@ def write_snapshot(tables: dict[str, DataFrame], path: str,
     busy run is spread over many tasks and small runs get one file.  The manifest
     is the commit marker, written last.  It also keeps the highest id ever given
     out in each table (``issued`` and the ids written here), so that ids of
-    deleted rows are not used again.
+    deleted rows are not used again.  ``before_commit`` is called with ``path`` once
+    all tables are written; what it returns is kept in the manifest.
     """
     manifest: dict[str, list[str]] = {}
     spark = next(iter(tables.values())).sparkSession
@@ -157,7 +160,8 @@ def write_snapshot(tables: dict[str, DataFrame], path: str,
         manifest.setdefault(name, list(folders))
     new = highest_ids({n: read_folders(spark, [f"{path}/{n}.parquet"], n) for n in tables})
     top = {n: max(new.get(n, 0), (issued or {}).get(n, 0)) for n in {*new, *(issued or {})}}
-    text = json.dumps({"tables": manifest, "issued": top}, ensure_ascii=False)
+    more = before_commit(path) if before_commit else {}
+    text = json.dumps({"tables": manifest, "issued": top} | more, ensure_ascii=False)
     marker = spark.createDataFrame([(text,)], "manifest string")
     marker.coalesce(1).write.mode("errorifexists").text(f"{path}/{COMMIT_MARKER}")
     return path
@@ -168,18 +172,18 @@ def highest_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {n: df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for n, df in tables.items()}
 
 
-def _manifest(spark: SparkSession, path: str) -> dict:
+def read_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads("".join(r["value"] for r in spark.read.text(f"{path}/{COMMIT_MARKER}").collect()))
 
 
 def snapshot_manifest(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Folders of each table of a committed snapshot."""
-    return _manifest(spark, path)["tables"]
+    return read_manifest(spark, path)["tables"]
 
 
 def issued_ids(spark: SparkSession, path: str) -> dict[str, int]:
     """Highest id ever given out in each table up to a committed snapshot."""
-    return _manifest(spark, path)["issued"]
+    return read_manifest(spark, path)["issued"]
 
 
 def read_folders(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
@@ -296,7 +300,8 @@ def run_log_rows(cleaned: DataFrame, crawl_log: DataFrame, runs: DataFrame | Non
 def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFrame,
                    job_skill: DataFrame, crawl_log: DataFrame,
                    loaded_at: dt.datetime | None = None, runs: DataFrame | None = None,
-                   issued: dict[str, int] | None = None) -> dict[str, DataFrame]:
+                   issued: dict[str, int] | None = None,
+                   only_new: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """New rows that merge cleaned export rows into the relational tables.
 
     Returns, per table, only the rows to append; existing rows never change.
@@ -306,7 +311,8 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     trimmed stored name; unmatched names become new companies.  New ids
     continue after the largest id in use, referred to or ``issued`` before;
     ``runs`` lists the batch's runs; ``loaded_at`` (by default the
-    batch's newest export time) stamps new rows.
+    batch's newest export time) stamps new rows.  ``only_new`` may offer a quicker way to
+    leave out rows whose url ``job_posting`` has.
     """
     issued = issued or {}
     if loaded_at is None:
@@ -322,8 +328,7 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     # plan is not re-run for each of them.
     shared_root(cleaned.sparkSession)
     first = first.select("url", "r.*").checkpoint(eager=True)
-    stored = job_posting.distinct()
-    new = first.join(stored.select("url").distinct(), "url", "left_anti")
+    new = only_new(first) if only_new else first.join(job_posting.select("url"), "url", "left_anti")
 
     by_name = (company.select(strip_ws("company_name").alias("company"), "id")
                       .groupBy("company").agg(F.min("id").alias("company_id")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import blank_as_null
 from hirelake.operators import exports, load
+from hirelake.operators.posting_urls import BUCKETS, PostingUrls
 from hirelake.plans import pages as page_jobs
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import if_present, new_work_dir
@@ -29,10 +30,11 @@ from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables, read_tab
 class Warehouse:
     """Committed snapshots of the relational tables, newest first."""
 
-    def __init__(self, spark: SparkSession, base: str, initial_root: str):
+    def __init__(self, spark: SparkSession, base: str, initial_root: str, url_buckets: int = BUCKETS):
         self.spark = spark
         self.base = base.rstrip("/")
         self.initial_root = initial_root
+        self.urls = PostingUrls(spark, f"{self.base}/posting_urls", url_buckets)
 
     def current(self) -> str | None:
         """Folder of the newest committed snapshot, or None before the first commit."""
@@ -65,9 +67,29 @@ class Warehouse:
         """A new snapshot folder; names sort in commit order (nanosecond clock first)."""
         return f"{self.base}/snapshots/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+    def _url_loads(self) -> list[str]:
+        """Loads whose urls make up those of all stored postings; none before the first append."""
+        snap = self.current()
+        return [] if snap is None else load.read_manifest(self.spark, snap).get("url_loads", [])
+
+    def only_new(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose url no stored posting has."""
+        if loads := self._url_loads():
+            return self.urls.unknown(rows, loads)
+        return rows.join(self.tables()["job_posting"].select("url"), "url", "left_anti")
+
     def append(self, new_rows: dict[str, DataFrame]) -> str:
         """Commit a snapshot made of the current folders plus these new rows."""
-        return load.write_snapshot(new_rows, self.next_version(), base=self.folders(), issued=self.issued())
+        folders, loads = self.folders(), self._url_loads()
+
+        def index(path: str) -> dict:
+            written = [f"{path}/job_posting.parquet"] if "job_posting" in new_rows else []
+            postings = load.read_folders(self.spark, written if loads else folders["job_posting"] + written, "job_posting")
+            name = path.rsplit("/", 1)[-1]
+            self.urls.add(postings, name)
+            return {"url_loads": [*loads, name]}
+
+        return load.write_snapshot(new_rows, self.next_version(), base=folders, issued=self.issued(), before_commit=index)
 
     def compact(self, min_folders: int = 8) -> str | None:
         """Rewrite each table made of ``min_folders`` or more folders into one folder.
@@ -82,7 +104,9 @@ class Warehouse:
         if not busy:
             return None
         rest = {n: f for n, f in folders.items() if n not in busy}
-        return load.write_snapshot(busy, self.next_version(), base=rest, issued=self.issued())
+        loads = self._url_loads()
+        return load.write_snapshot(busy, self.next_version(), base=rest, issued=self.issued(),
+                                   before_commit=lambda path: {"url_loads": loads})
 
 
 def default_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -124,7 +148,7 @@ def _merge_exports(spark: SparkSession, root: str, wh: Warehouse,
     before = wh.tables()
     new_rows = load.merge_postings(cleaned, before["company"], before["job_posting"],
                                    before["job_skill"], before["crawl_log"],
-                                   runs=runs, issued=wh.issued())
+                                   runs=runs, issued=wh.issued(), only_new=wh.only_new)
     snap = wh.append(new_rows)
     return before, {n: load.read_snapshot_table(spark, snap, n) for n in RELATIONAL_TABLES}
 
@@ -188,7 +212,8 @@ def import_csv_files(spark: SparkSession, path: str, files: DataFrame, warehouse
 
     before = warehouse.tables()
     new_rows = load.merge_postings(first, before["company"], before["job_posting"], before["job_skill"],
-                                   before["crawl_log"], issued=warehouse.issued())
+                                   before["crawl_log"], issued=warehouse.issued(),
+                                   only_new=warehouse.only_new)
     new_rows["crawl_log"] = load.run_log_rows(lines, before["crawl_log"], files.select("run_id", "exported_at"))
     warehouse.append(new_rows)
     return spark.read.parquet(f"{work}/rejected")

@@ -259,3 +259,37 @@ def test_csv_files_with_carriage_returns_and_short_lines(spark, tmp_path):
     assert sorted((r.run_id, r.failed_rule, r.malformed_line.strip()) for r in rejected) == [
         (run, "malformed_line", text) for run in (7, 8) for text in ("A사,분석가", "B사")]
     assert sorted(r.url for r in warehouse.tables()["job_posting"].collect()) == ["http://x/1", "http://x/2", "http://x/3"]
+
+
+def test_a_second_load_leaves_stored_postings_where_they_are(spark, tmp_path):
+    root = data_dir("sf0.01")
+    warehouse = load.Warehouse(spark, f"{tmp_path}/warehouse", root, url_buckets=4)
+    cleaned = exports.clean_exports(Tables(spark, root).posting_export).checkpoint()
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+
+    def merge(batch):
+        tables = warehouse.tables()
+        return load_ops.merge_postings(batch, *[tables[n] for n in ("company", "job_posting", "job_skill", "crawl_log")],
+                                       issued=warehouse.issued(), only_new=warehouse.only_new)
+
+    warehouse.append(merge(cleaned.filter(half == 0)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        urls = cleaned.select("url").distinct()
+        new = warehouse.only_new(urls)
+        new.collect()
+        plan = new._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        stored = plan[plan.rindex("Sort ["):]  # the right side of the join
+        assert "SortMergeJoin" in plan and "posting_urls" in stored and "Exchange" not in stored
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    warehouse.append(merge(cleaned))
+    assert all(df.count() == 0 for n, df in merge(cleaned).items())
+    at_once = load.Warehouse(spark, f"{tmp_path}/at_once", root)
+    load.load_postings_to_tables(spark, root, at_once)
+    urls = [sorted(r.url for r in w.tables()["job_posting"].select("url").collect()) for w in (warehouse, at_once)]
+    assert urls[0] == urls[1]
+    warehouse.compact(min_folders=2)
+    assert warehouse.only_new(cleaned).count() == 0 and len(warehouse.folders()["job_posting"]) == 1
