@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import exports, history, pages
+from hirelake.operators import exports, history, pages, reconciliation
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
@@ -50,6 +50,22 @@ def new_postings_per_run(spark: SparkSession, root: str) -> DataFrame:
     return pages.new_postings_per_run(links, runs, pages.posting_lifecycle(links, runs))
 
 
+def run_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How many postings of each crawl run reached every step, and how many were lost.
+
+    The lost ones are written with their run and url to ``<out_dir>/lost``.
+    """
+    t = Tables(spark, root)
+    out_dir = out_dir or new_work_dir(spark, "run_reconciliation")
+    reconciliation.traced_postings(pages.kept_links(_anchors(spark, root)), t.detail_page, t.posting_export,
+                                   t.job_posting).write.parquet(f"{out_dir}/traced")
+    traced = spark.read.parquet(f"{out_dir}/traced")
+    traced.filter(reconciliation.lost()).select("run_id", "url").write.parquet(f"{out_dir}/lost")
+    runs = t.listing_page.select("run_id").unionByName(t.detail_page.select("run_id")).unionByName(
+        t.posting_export.select("run_id"))
+    return reconciliation.reconciled_runs(traced, runs, t.crawl_log)
+
+
 def detail_main_text(spark: SparkSession, root: str) -> DataFrame:
     return pages.main_texts(Tables(spark, root).detail_page)
 
