@@ -179,3 +179,11 @@ def test_crawl_writes_one_csv_per_run_and_summaries(spark):
     assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
     for name in ("top_values", "top_skill_tokens"):
         assert spark.read.parquet(f"{out}/summary/{name}").count() > 0
+
+
+def test_listing_pages_are_parsed_once(spark):
+    for job in (page_jobs.collect_posting_links, page_jobs.unfetched_links, page_jobs.posting_lifecycle):
+        links = job(spark, data_dir("sf0.001"))
+        links.collect()
+        plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert sum("EvalPython" in line or "MapInPandas" in line for line in plan.splitlines()) == 1, job.__name__
