@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators import exports, history, pages, reconciliation
+from hirelake.operators import exports, history, keywords, pages, reconciliation
 from hirelake.sources import csv as export_csv
 from hirelake.sources.storage import new_work_dir
 from hirelake.sources.tables import Tables
+from hirelake.streaming.jobs import stream_current_postings
 
 
 def _anchors(spark: SparkSession, root: str) -> DataFrame:
@@ -112,3 +113,13 @@ def crawl_to_postings(spark: SparkSession, root: str, out_dir: str | None = None
     for name, summary in run_summaries(stored).items():
         summary.write.mode("errorifexists").parquet(f"{out_dir}/summary/{name}")
     return stored
+
+
+def role_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set each role category's stored postings apart, from their current pages."""
+    t = Tables(spark, root)
+    current = stream_current_postings(spark, root).select("url", "fetch_id")
+    texts = pages.main_texts(t.detail_page.join(current.select("fetch_id"), "fetch_id", "left_semi"))
+    stored = t.job_posting.groupBy("url").agg(
+        F.min_by(F.struct("position_category", "position"), "id").alias("p")).select("url", "p.*")
+    return keywords.role_keywords(stored.join(texts, "url"))
