@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hirelake.plans import classify, exports, load, marts, models, pages, reports
+from hirelake.plans import classify, exports, load, marts, models, pages, reports, upkeep
 from hirelake.streaming import jobs as streams
 
-MODULES = [marts, reports, exports, classify, pages, load, models, streams]
+MODULES = [marts, reports, exports, classify, pages, load, upkeep, models, streams]
 
 
 def is_job(fn) -> bool:

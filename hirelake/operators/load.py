@@ -27,6 +27,14 @@ SOURCE_URL = "https://jobs.example.com/data"
 POSTINGS_PER_PAGE = 20
 COMMIT_MARKER = "_HIRELAKE_COMMITTED"
 
+#: Most characters of each text column.
+TEXT_LIMITS = {
+    "company": {"company_name": 120},
+    "crawl_log": {"source_url": 255},
+    "job_posting": {"position": 200, "city": 30, "location": 255, "duration": 100, "salary": 100, "url": 512},
+    "job_skill": {"skill_name": 60},
+}
+
 # ----------------------------------------------------------------- audit
 
 
@@ -59,19 +67,15 @@ def _outside(c: str, domain: list[str]) -> Column:
 
 # Row-level rules per table: (rule, condition on a distinct row).
 def _row_rules() -> dict[str, list[tuple[str, Column]]]:
-    lengths = [("position", 200), ("city", 30), ("location", 255), ("duration", 100),
-               ("salary", 100), ("url", 512)]
-    return {
-        "company": [("enum_company_size", _outside("company_size", COMPANY_SIZES)),
-                    ("length_company_name", _longer("company_name", 120))],
-        "crawl_log": [("enum_status", _outside("status", RUN_STATUSES)),
-                      ("length_source_url", _longer("source_url", 255))],
+    domains = {
+        "company": [("enum_company_size", _outside("company_size", COMPANY_SIZES))],
+        "crawl_log": [("enum_status", _outside("status", RUN_STATUSES))],
         "job_posting": [("enum_position_category",
                          _outside("position_category", POSITION_CATEGORIES)),
-                        ("enum_employment_type", _outside("employment_type", EMPLOYMENT_TYPES))]
-                       + [(f"length_{c}", _longer(c, n)) for c, n in lengths],
-        "job_skill": [("length_skill_name", _longer("skill_name", 60))],
+                        ("enum_employment_type", _outside("employment_type", EMPLOYMENT_TYPES))],
     }
+    return {name: domains.get(name, []) + [(f"length_{c}", _longer(c, n)) for c, n in limits.items()]
+            for name, limits in TEXT_LIMITS.items()}
 
 
 # Report order of the rules per table.
@@ -270,6 +274,12 @@ def _max_id(df: DataFrame, issued: int = 0, children: DataFrame | None = None, k
     return F.greatest(F.lit(issued), F.lit(0), *top).cast("long")
 
 
+def numbered_skills(skills: DataFrame, job_skill: DataFrame, issued: dict[str, int]) -> DataFrame:
+    """New ``job_skill`` rows for these pairs of posting_id and skill_name."""
+    start = _max_id(job_skill, issued.get("job_skill", 0))
+    return number_rows(skills, ["posting_id", "skill_name"], start, "id").select("id", "posting_id", "skill_name")
+
+
 # ----------------------------------------------------------------- runs and merges
 
 
@@ -354,8 +364,7 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
         F.coalesce("skill_count", F.lit(0)).alias("skill_count"), "url", at.alias("created_at"))
     skills = numbered.select(F.col("id").alias("posting_id"),
                              F.explode(F.array_distinct("skills")).alias("skill_name"))
-    new_skills = number_rows(skills, ["posting_id", "skill_name"], _max_id(job_skill, issued.get("job_skill", 0)), "id") \
-        .select("id", "posting_id", "skill_name")
+    new_skills = numbered_skills(skills, job_skill, issued)
     log = run_log_rows(cleaned, crawl_log, runs)
     return {"company": fresh_companies, "job_posting": new_postings, "job_skill": new_skills,
             "crawl_log": log}

@@ -27,6 +27,10 @@ from hirelake.sources.storage import if_present, new_work_dir
 from hirelake.sources.tables import RELATIONAL_TABLES, SCHEMAS, Tables, read_table
 
 
+#: Size of the files that compaction writes.
+FILE_BYTES = 256 << 20
+
+
 class Warehouse:
     """Committed snapshots of the relational tables, newest first."""
 
@@ -91,22 +95,48 @@ class Warehouse:
 
         return load.write_snapshot(new_rows, self.next_version(), base=folders, issued=self.issued(), before_commit=index)
 
-    def compact(self, min_folders: int = 8) -> str | None:
-        """Rewrite each table made of ``min_folders`` or more folders into one folder.
+    def replace(self, whole: dict[str, DataFrame], more: dict[str, DataFrame] | None = None) -> str:
+        """Commit a snapshot with ``whole`` tables written anew and ``more`` rows added to others.
+
+        The urls of the stored postings must stay the same.
+        """
+        base = {n: f for n, f in self.folders().items() if n not in whole}
+        loads = self._url_loads()
+        return load.write_snapshot(whole | (more or {}), self.next_version(), base=base, issued=self.issued(),
+                                   before_commit=lambda path: {"url_loads": loads})
+
+    def data_files(self) -> dict[str, tuple[int, int]]:
+        """Number and total bytes of the data files that readers of each table read."""
+        def listed(folders: list[str]) -> tuple[int, int]:
+            if not folders:
+                return 0, 0
+            files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                     .option("recursiveFileLookup", "true").load(folders))
+            return tuple(files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first())
+
+        return {n: listed(f) for n, f in self.folders().items()}
 
-        Rows are unchanged; other tables keep their folders.  Older folders
-        stay where they are (earlier snapshots still list them).  Returns the
-        new snapshot, or None when no table needed it.
+    def compact(self, min_folders: int = 8, file_bytes: int = FILE_BYTES) -> str | None:
+        """Rewrite tables of ``min_folders`` or more folders into files of about ``file_bytes``.
+
+        Tables with no more files than that, and those written by the last compaction,
+        keep their folders.  Rows are unchanged.  Older folders stay where they are
+        (earlier snapshots still list them).  Returns the new snapshot, or None when no
+        table needed it.
         """
-        folders = self.folders()
-        busy = {n: load.read_folders(self.spark, f, n) for n, f in folders.items()
-                if len(f) >= min_folders}
+        snap, folders, busy = self.current(), self.folders(), {}
+        done = load.read_manifest(self.spark, snap).get("compacted", {}) if snap else {}
+        for name, (files, size) in self.data_files().items():
+            wanted = max(1, -(-size // file_bytes))
+            if len(folders[name]) >= min_folders and files > wanted and folders[name] != done.get(name):
+                busy[name] = load.read_folders(self.spark, folders[name], name).coalesce(wanted)
         if not busy:
             return None
         rest = {n: f for n, f in folders.items() if n not in busy}
         loads = self._url_loads()
-        return load.write_snapshot(busy, self.next_version(), base=rest, issued=self.issued(),
-                                   before_commit=lambda path: {"url_loads": loads})
+        return load.write_snapshot(
+            busy, self.next_version(), base=rest, issued=self.issued(), partition_postings=False,
+            before_commit=lambda path: {"url_loads": loads, "compacted": done | {n: [f"{path}/{n}.parquet"] for n in busy}})
 
 
 def default_warehouse(spark: SparkSession, root: str) -> Warehouse:
