@@ -16,7 +16,7 @@ from hirelake.llm.near_dedup import near_duplicates
 from hirelake.llm.personal_data import personal_data_report
 from hirelake.llm.secrets import secrets_report
 from hirelake.llm.tables import read_table
-from hirelake.llm.token_counts import default_vocabulary, ranked_scores, token_counts
+from hirelake.llm.token_counts import default_vocabulary, estimated_scores, ranked_scores, token_counts
 from hirelake.llm.toxicity import toxicity
 
 
@@ -51,8 +51,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Numbers of tokens of every document under the vocabulary in TOKENIZER_DIR."""
-    return token_counts(read_table(spark, root, "documents"), ranked_scores(default_vocabulary()))
+    """Numbers of tokens of every document under the vocabulary in TOKENIZER_DIR, scored on these documents."""
+    docs = read_table(spark, root, "documents")
+    return token_counts(docs, estimated_scores(docs, ranked_scores(default_vocabulary())))
 
 
 def near_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,9 @@ stretch of text are visited in sorted order, which is a depth-first walk of thei
 trie: forward scores along the current path are kept, and only the characters
 behind the prefix shared with the last pre-token are scored.  The count at a
 pre-token's end is stored and added up by document.
+
+The scores are estimated from the texts themselves: a piece scores the logarithm of
+its share of all pieces when every distinct pre-token is segmented at its best.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.tables import written
+
 SPACE = "▁"
 _PRE_TOKEN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters handled at once, and pre-tokens remembered between stretches.
@@ -30,7 +36,7 @@ REMEMBERED = 300_000
 def ranked_scores(model_file: str) -> dict[str, float]:
     """Pieces of a SentencePiece file, which lists them by frequency, scored by Zipf's law.
 
-    Control, unknown and byte pieces are left out.
+    Control, unknown and byte pieces are left out.  These scores only start an estimate.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -52,10 +58,13 @@ class TrieCounter:
         self.ends = {piece[i:] for piece in scores for i in range(len(piece))}
         self.unknown = min(scores.values(), default=0.0) - 10
 
-    def count(self, pre_tokens: Iterable[str]) -> dict[str, int]:
+    def paths(self, pre_tokens: Iterable[str]) -> Iterator[tuple[str, list[tuple[float, int, int]]]]:
+        """Each pre-token with the best way to each of its prefixes; valid until the next one.
+
+        An entry is the score, minus the number of tokens and where the last piece starts.
+        """
         scores, ends, unknown = self.scores, self.ends, self.unknown
-        counts: dict[str, int] = {}
-        path, last = [(0.0, 0)], ""  # best score and minus its number of tokens, by length of prefix
+        path, last = [(0.0, 0, 0)], ""
         for word in sorted(pre_tokens):
             shared = 0
             for a, b in zip(word, last):
@@ -65,14 +74,14 @@ class TrieCounter:
             del path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 start = end - 1
-                score, tokens = path[start]
+                score, tokens, _ = path[start]
                 piece = word[start:end]
                 best = None if piece in scores else (
-                    score + unknown, tokens - len(piece.encode("utf-8", "surrogatepass")))
+                    score + unknown, tokens - len(piece.encode("utf-8", "surrogatepass")), start)
                 while piece in ends:
                     if piece in scores:
-                        score, tokens = path[start]
-                        found = (score + scores[piece], tokens - 1)
+                        score, tokens, _ = path[start]
+                        found = (score + scores[piece], tokens - 1, start)
                         if best is None or found > best:
                             best = found
                     if not start:
@@ -80,9 +89,22 @@ class TrieCounter:
                     start -= 1
                     piece = word[start:end]
                 path.append(best)
-            counts[word] = -path[-1][1]
+            yield word, path
             last = word
-        return counts
+
+    def count(self, pre_tokens: Iterable[str]) -> dict[str, int]:
+        return {word: -path[-1][1] for word, path in self.paths(pre_tokens)}
+
+    def pieces(self, frequencies: dict[str, int]) -> Counter[str]:
+        """How often each piece of the vocabulary occurs in pre-tokens of these frequencies."""
+        found: Counter[str] = Counter()
+        for word, path in self.paths(frequencies):
+            end = len(word)
+            while end:
+                start = path[end][2]
+                found[word[start:end]] += frequencies[word]
+                end = start
+        return Counter({piece: n for piece, n in found.items() if piece in self.scores})
 
 
 def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
@@ -99,6 +121,37 @@ def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
     yield text[start:]
 
 
+def pre_token_frequencies(docs: DataFrame) -> DataFrame:
+    """Distinct pre-tokens of all texts and how often each occurs."""
+    text = F.translate(F.concat(F.lit(SPACE), "text"), " ", SPACE)
+    words = F.split(text, f"(?<=[^{SPACE}])(?={SPACE})")
+    return docs.filter("text != ''").select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def estimated_scores(docs: DataFrame, start: dict[str, float], steps: int = 2) -> dict[str, float]:
+    """Scores of the pieces in ``start``, estimated from all texts.
+
+    In each step all distinct pre-tokens are segmented under the last scores and the
+    pieces counted.  One is added to every count, so unused pieces keep a score.  Only
+    the totals of the vocabulary's pieces reach the driver.  Without texts, all score alike.
+    """
+    frequencies, scores = written(pre_token_frequencies(docs), "tokens"), start
+    for _ in range(steps):
+        shared = docs.sparkSession.sparkContext.broadcast(scores)
+
+        def segmented(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            counter, found = TrieCounter(shared.value), Counter()
+            for batch in batches:
+                found.update(counter.pieces(dict(zip(batch["word"], batch["n"]))))
+            yield pd.DataFrame(found.items(), columns=["piece", "n"]).astype({"n": "int64"})
+
+        totals = frequencies.mapInPandas(segmented, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+        counts = {row.piece: row.n for row in totals.collect()}
+        everything = math.log(sum(counts.values()) + len(start))
+        scores = {piece: math.log(counts.get(piece, 0) + 1) - everything for piece in start}
+    return scores
+
+
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, n_pre_tokens, n_chars.
 

@@ -6,6 +6,7 @@ All texts, addresses, numbers and keys are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -24,7 +25,7 @@ from hirelake.llm.mixing import mixture
 from hirelake.llm.near_dedup import near_duplicates
 from hirelake.llm.personal_data import luhn, personal_data_report
 from hirelake.llm.secrets import secrets_report
-from hirelake.llm.token_counts import token_counts
+from hirelake.llm.token_counts import estimated_scores, token_counts
 from hirelake.llm.toxicity import best_threshold, held_out, toxicity
 from hirelake.llm.vectors import finite, fixed_point
 from hirelake.llm.whitening import whiten
@@ -205,6 +206,31 @@ def test_token_counts(spark):
             assert found[i].n_tokens == sum(map(tokens, words)), text
 
 
+def test_piece_scores_come_from_all_texts(spark):
+    start = {"▁": -2.0, "a": -3.0, "b": -3.1, "ab": -4.0, "▁a": -3.5, "ba": -7.0, "▁ab": -9.0}
+    r = random.Random(4)
+    texts = ["".join(r.choices("ab é", k=r.randrange(0, 20))) for _ in range(40)] * 2 + [None]
+
+    def best(word, scores):
+        """The best of all segmentations, fewer and later pieces first among equal ones."""
+        ways = [(0.0, 0, [])]
+        for end in range(1, len(word) + 1):
+            ways.append(max(((ways[at][0] + scores.get(word[at:end], min(scores.values()) - 10),
+                              ways[at][1] - (len(word[at:end].encode()) if word[at:end] not in scores else 1), at, ways[at][-1] + [word[at:end]])
+                             for at in range(end) if word[at:end] in scores or at == end - 1), key=lambda way: way[:3]))
+        return ways[-1][-1]
+
+    plain = start
+    for _ in range(2):
+        used = [piece for text in texts if text for word in re.findall("▁*[^▁]+|▁+", "▁" + text.replace(" ", "▁"))
+                for piece in best(word, plain) if piece in start]
+        plain = {piece: math.log((used.count(piece) + 1) / (len(used) + len(start))) for piece in start}
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = estimated_scores(rows, start)
+    assert found.keys() == plain.keys() and all(abs(found[p] - plain[p]) < 1e-9 for p in plain)
+    assert len(set(estimated_scores(rows.limit(0), start).values())) == 1
+
+
 def test_chat_digests(spark):
     r = random.Random(2)
     pieces = ["\\", "### ", "assistant:", "</turn>", "<", ">", "\n", "ok", "é", ""]
