@@ -123,9 +123,10 @@ def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
 
 def pre_token_frequencies(docs: DataFrame) -> DataFrame:
     """Distinct pre-tokens of all texts and how often each occurs."""
-    text = F.translate(F.concat(F.lit(SPACE), "text"), " ", SPACE)
-    words = F.split(text, f"(?<=[^{SPACE}])(?={SPACE})")
-    return docs.filter("text != ''").select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Texts are cut at each space behind another character; the space goes back in front of the distinct words.
+    words = F.split(F.replace("text", F.lit(" "), F.lit(SPACE)), f"{SPACE}(?<=[^{SPACE}]{SPACE})")
+    return (docs.filter("text != ''").select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.concat(F.lit(SPACE), "word").alias("word"), "n"))
 
 
 def estimated_scores(docs: DataFrame, start: dict[str, float], steps: int = 2) -> dict[str, float]:
