@@ -187,3 +187,11 @@ def test_listing_pages_are_parsed_once(spark):
         links.collect()
         plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
         assert sum("EvalPython" in line or "MapInPandas" in line for line in plan.splitlines()) == 1, job.__name__
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    """Arrow batches hold 10,000 rows, however long; plain Python UDFs get a hundred."""
+    details, listings = spark.createDataFrame([], DETAIL_PAGE), listing(spark, [])
+    for df in (pages.main_texts(details), pages.posting_anchors(listings)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
