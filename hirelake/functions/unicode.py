@@ -1,8 +1,9 @@
-"""Unicode normal forms for company names, as Arrow-batched pandas UDFs.
+"""Unicode normal forms for names and page texts, as Python UDFs.
 
 Spark SQL has no NFC normalisation or full case folding, so these two small
-helpers run in Python workers on whole Arrow batches.  They are applied to
-distinct names only, never to every fact row.
+helpers run in Python workers.  Names are normalised once each, never in every fact
+row.  ``nfc`` also takes whole page texts; as a plain UDF it gets a hundred values at
+a time, so its memory does not grow with the rows of a task.
 """
 
 from __future__ import annotations
@@ -30,9 +31,7 @@ def name_key_text(value):
     return unicodedata.normalize("NFC", value.strip()).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    return s.map(nfc_text, na_action="ignore")
+nfc = F.udf(nfc_text, T.StringType(), useArrow=False)
 
 
 @F.pandas_udf(T.StringType())

@@ -48,3 +48,9 @@ def test_keywords_equal_plain_counts(spark):
             row = got[category, rank]
             assert row.score == pytest.approx(-score)
             assert (row.word, row.postings) in {(w, n) for s, w, n in ranked if s == pytest.approx(score)}
+
+
+def test_texts_reach_python_a_few_at_a_time(spark):
+    """Arrow batches hold 10,000 texts, however long; plain Python UDFs get a hundred."""
+    plan = spark.createDataFrame([], "text string").select(keywords.words("text"))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
