@@ -253,8 +253,8 @@ def number_rows(df: DataFrame, order: list[str], start: Column, id_col: str,
     """
     spark = df.sparkSession
     shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a fixed number, Spark merges small partitions.
+    parted = (df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
@@ -268,7 +268,7 @@ def number_rows(df: DataFrame, order: list[str], start: Column, id_col: str,
                   .drop("_pid", "_pos", "_off"))
 
 
-def _max_id(df: DataFrame, issued: int = 0, children: DataFrame | None = None, key: str = "id") -> Column:
+def max_id(df: DataFrame, issued: int = 0, children: DataFrame | None = None, key: str = "id") -> Column:
     """The highest id in use, given out before, or still referred to by ``children[key]``."""
     top = [df.select(F.max("id")).scalar()] + ([children.select(F.max(key)).scalar()] if children else [])
     return F.greatest(F.lit(issued), F.lit(0), *top).cast("long")
@@ -276,7 +276,7 @@ def _max_id(df: DataFrame, issued: int = 0, children: DataFrame | None = None, k
 
 def numbered_skills(skills: DataFrame, job_skill: DataFrame, issued: dict[str, int]) -> DataFrame:
     """New ``job_skill`` rows for these pairs of posting_id and skill_name."""
-    start = _max_id(job_skill, issued.get("job_skill", 0))
+    start = max_id(job_skill, issued.get("job_skill", 0))
     return number_rows(skills, ["posting_id", "skill_name"], start, "id").select("id", "posting_id", "skill_name")
 
 
@@ -350,13 +350,13 @@ def merge_postings(cleaned: DataFrame, company: DataFrame, job_posting: DataFram
     fresh = number_rows(fresh_names.select(
         F.col("company").alias("company_name"),
         F.coalesce(F.col("_s.company_size"), F.lit(DEFAULT_COMPANY_SIZE)).alias("company_size")),
-        ["company_name"], _max_id(company, issued.get("company", 0), job_posting, "company_id"), "id")
+        ["company_name"], max_id(company, issued.get("company", 0), job_posting, "company_id"), "id")
     fresh_companies = fresh.select("id", "company_name", "company_size", at.alias("created_at"))
 
     resolved = (new.join(fresh_companies.select(F.col("company_name").alias("company"),
                                                 F.col("id").alias("_new_cid")), "company", "left")
                    .withColumn("company_id", F.coalesce("company_id", "_new_cid")))
-    numbered = number_rows(resolved, ["url"], _max_id(job_posting, issued.get("job_posting", 0), job_skill, "posting_id"), "id")
+    numbered = number_rows(resolved, ["url"], max_id(job_posting, issued.get("job_posting", 0), job_skill, "posting_id"), "id")
     new_postings = numbered.select(
         "id", "company_id", F.col("run_id").alias("crawl_log_id"), "position",
         F.coalesce("position_category", F.lit(DEFAULT_POSITION_CATEGORY)).alias("position_category"),

@@ -11,6 +11,7 @@ import pytest
 
 from support import data_dir
 from hirelake.functions.rules import POSITION_CATEGORIES
+from hirelake.operators import keywords
 from hirelake.plans import pages
 from hirelake.sources.tables import Tables
 from hirelake.streaming.jobs import stream_current_postings
