@@ -3,10 +3,11 @@
 A word is the sum of learned vectors for itself and for its beginnings, looked up by
 hash, so that an insult is known with any ending.  Filters that span one, two and
 three words slide over the whole text; the highest response of each filter enters a
-logistic output.  The network is trained with numpy on a bounded, balanced sample of
-labelled texts.
+logistic output.  All labelled texts are learned from: tasks improve copies of the
+network on the texts of their partitions, the copies are averaged, and the next round
+starts from the average.
 
-Some of the sample is kept back to set one threshold for each language.  A score is
+A quarter of the texts is kept back to set one threshold for each language.  A score is
 the logistic function of the distance to the threshold of the text's language, so 0.5
 is the threshold in all of them.  The language is guessed from common words of the
 text and from nothing else.
@@ -22,21 +23,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.tables import written
 from hirelake.llm.words import ASCII_PUNCTUATION, WordHasher, mix
 
-#: At most so many labelled texts of each class are learned from.
-SAMPLE_ROWS = 3_000
 #: Filters span one, two and three words.
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 SIZE = 16
 #: Beginnings of words that have vectors of their own, in bytes.
 BEGINNINGS = (4, 5, 6)
-#: A word or beginning needs to occur in so many sample texts to get a vector.
+#: A word or beginning needs to occur in so many labelled texts to get a vector.
 LEAST_TEXTS = 5
-EPOCHS, BATCH, RATE = 6, 32, 0.05
-#: Small samples are gone through more often, until this number of batches.
-LEAST_BATCHES = 400
+BATCH, RATE = 32, 0.05
+#: Rounds take turns with the parts of the texts, so each text is learned from ROUNDS / PARTS times.
+ROUNDS, PARTS = 6, 3
+#: Few texts are gone through more often, until this number of batches.
+LEAST_BATCHES = 800
+#: A copy of the network learns from about so many texts a round, or more.
+COPY_TEXTS = 2_000
 #: The share of words that are blanked out, anew each time a text is learned from.
 BLANKED = 0.3
 #: Languages with fewer held-back texts of a class share one threshold.
@@ -50,7 +54,11 @@ COMMON_WORDS = {
     "it": "il gli di che non per sono con una della dei anche come nel si",
     "pt": "os as um uma não para com que do da em se mais por dos",
 }
-_BITS = 22
+#: Words share 2**18 buckets, so the network stays small however many different words there are.
+_BITS = 18
+#: Numbers of the network are averaged as multiples of 2**-18, so that the order of the copies changes nothing.
+_UNIT = 2.0 ** -18
+_LAYERS = ("filters", "offsets", "output")
 _BREAKS = re.compile(r"[\W_]+")
 #: Characters of a text that are read at once.
 _PART = 1 << 18
@@ -166,21 +174,15 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(np.clip(self.thresholds[language] - output, -500, 500))))
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """A network for texts given as buckets of their words (``PieceHasher``), without thresholds.
+def learn(model: ToxicityModel, squares: dict[str, np.ndarray], texts: list[np.ndarray], toxic: np.ndarray,
+          weights: np.ndarray, repeats: int, random: np.random.Generator) -> None:
+    """Improves ``model`` on texts given as buckets of their words (``PieceHasher``), ``repeats`` times each.
 
     Only the place where a filter responds most enters its gradient.  Steps are scaled
-    by the running size of each number's gradients (Adagrad).
+    by the running ``squares`` of each number's gradients (Adagrad).  ``weights`` says how
+    much a text of each class counts.
     """
-    model = ToxicityModel(seed)
-    buckets, seen = np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True)
-    model.known = buckets[(seen >= LEAST_TEXTS) & (buckets > 0)]
-    random = np.random.default_rng(seed)
-    model.vectors = random.normal(0, 0.1, (len(model.known) + 1, SIZE)).astype(np.float32)
-    model.vectors[0] = 0
-    model.prepare()
     texts = [model.rows[t] for t in texts]
-    squares = {name: np.full_like(getattr(model, name), 1e-3) for name in ("filters", "offsets", "output", "vectors")}
     # For each slice of a filter: which filter it belongs to, and which word of the window it reads.
     owner = np.concatenate([np.tile(np.arange(FILTERS), width) + i * FILTERS for i, width in enumerate(WIDTHS)])
     shift = np.concatenate([np.repeat(np.arange(width), FILTERS) for width in WIDTHS])
@@ -189,8 +191,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Toxicity
         squares[name][rows] += gradient ** 2
         getattr(model, name)[rows] -= RATE * gradient / np.sqrt(squares[name][rows])
 
-    weights = len(toxic) / 2 / np.bincount(toxic.astype(int), minlength=2)  # both classes count the same
-    for _ in range(max(EPOCHS, LEAST_BATCHES * BATCH // len(texts))):
+    for _ in range(repeats):
         order = random.permutation(len(texts))
         for start in range(0, len(order), BATCH):
             change = {name: np.zeros_like(getattr(model, name)) for name in ("filters", "offsets", "output")}
@@ -224,15 +225,81 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Toxicity
                 gradient = np.add.reduceat(np.concatenate(pulls)[by_row // touched.shape[1]], firsts) / BATCH
                 known = rows[firsts] > 0
                 move("vectors", gradient[known], rows[firsts][known])
+
+
+def to_rows(model: ToxicityModel, squares: dict[str, np.ndarray]) -> np.ndarray:
+    """The vectors and, after them, all other numbers of a network in rows of the same length."""
+    layers = [np.ravel(numbers[name]) for numbers in (model.__dict__, squares) for name in _LAYERS]
+    rest = np.concatenate([*layers, [model.bias]]).astype(np.float32)
+    return np.concatenate([model.vectors, np.pad(rest, (0, -len(rest) % SIZE)).reshape(-1, SIZE)])
+
+
+def from_rows(model: ToxicityModel, rows: np.ndarray) -> dict[str, np.ndarray]:
+    """Gives ``model`` the numbers that ``to_rows`` put into ``rows``; returns the squares, anew for vectors."""
+    vectors, rest, at = len(model.known) + 1, rows[len(model.known) + 1:].ravel(), 0
+    model.vectors = rows[:vectors].copy()
+    squares = {"vectors": np.full_like(model.vectors, 1e-3)}
+    for numbers in (model.__dict__, squares):
+        for name in _LAYERS:
+            like = getattr(model, name)
+            numbers[name] = rest[at:at + like.size].reshape(like.shape).copy()
+            at += like.size
+    model.bias = rest[at]
+    return squares
+
+
+def train(texts: DataFrame, counts: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """A network for ``texts`` (part, toxic, pieces), ``counts`` of each class, without thresholds."""
+    spark, model, random = texts.sparkSession, ToxicityModel(seed), np.random.default_rng(seed)
+    model.known = np.sort(texts.select(F.explode(F.array_distinct("pieces")).alias("bucket")).groupBy("bucket").count()
+                          .filter((F.col("count") >= LEAST_TEXTS) & (F.col("bucket") > 0))
+                          .select("bucket").toArrow()["bucket"].to_numpy())
+    model.vectors = random.normal(0, 0.1, (len(model.known) + 1, SIZE)).astype(np.float32)
+    model.vectors[0] = 0
+    rows = to_rows(model, {name: np.full_like(getattr(model, name), 1e-3) for name in _LAYERS})
+    weights = counts.sum() / 2 / counts  # both classes count the same
+    repeats = max(1, round(LEAST_BATCHES * BATCH * PARTS / ROUNDS / counts.sum()))
+    copies = max(1, int(counts.sum() / PARTS / COPY_TEXTS))
+    columns = [f"n{i}" for i in range(SIZE)]
+    for number in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((model.known, rows))
+
+        def improved(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
+            """The rows that change when a copy of the network learns from all texts of a partition."""
+            copy, random = ToxicityModel(), np.random.default_rng((seed, number))
+            copy.known, before = shared.value
+            squares = from_rows(copy, before)
+            copy.prepare()
+            for batch in batches:
+                pieces = [np.asarray(p, np.int32).reshape(-1, 1 + len(BEGINNINGS)) for p in batch["pieces"]]
+                learn(copy, squares, pieces, batch["toxic"].to_numpy(), weights, repeats, random)
+            after = to_rows(copy, squares)
+            places = np.flatnonzero((after != before).any(1))
+            found = pd.DataFrame(np.rint(after[places] / _UNIT).astype(np.int64), columns=columns)
+            found.insert(0, "place", places)
+            yield found
+
+        changes = (texts.filter(F.col("part") % PARTS == number % PARTS).select("toxic", "pieces").coalesce(copies)
+                   .mapInPandas(improved, ", ".join(f"{c} long" for c in ("place", *columns))))
+        means = (changes.groupBy("place").agg(F.count(F.lit(1)).alias("copies"), *(F.sum(c).alias(c) for c in columns))
+                 .toArrow().to_pandas())
+        rows[means["place"]] = means[columns].to_numpy() * _UNIT / means[["copies"]].to_numpy()
+        shared.unpersist()
+    from_rows(model, rows)
+    model.prepare()
     return model
 
 
-def best_threshold(outputs: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the least sum of both classes' error rates; the middle of the widest such gap."""
+def best_threshold(outputs: np.ndarray, toxic: np.ndarray, texts: np.ndarray | int = 1) -> float:
+    """The threshold with the least sum of both classes' error rates; the middle of the widest such gap.
+
+    ``texts`` is the number of texts that each output stands for.
+    """
     order = np.argsort(outputs)
-    outputs, toxic = outputs[order], toxic[order].astype(bool)
-    missed = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum()
-    false = 1 - np.concatenate([[0], np.cumsum(~toxic)]) / (~toxic).sum()
+    bad, good = (toxic * texts)[order], ((1 - toxic) * texts)[order]
+    outputs = outputs[order]
+    missed = np.concatenate([[0], np.cumsum(bad)]) / bad.sum()
+    false = 1 - np.concatenate([[0], np.cumsum(good)]) / good.sum()
     edges = np.concatenate([[outputs[0] - 1], outputs, [outputs[-1] + 1]])
     gaps = np.diff(edges)
     errors = np.where(gaps > 0, missed + false, np.inf)
@@ -240,51 +307,67 @@ def best_threshold(outputs: np.ndarray, toxic: np.ndarray) -> float:
     return float(edges[at] + edges[at + 1]) / 2
 
 
+def calibrate(model: ToxicityModel, texts: DataFrame) -> None:
+    """Sets the thresholds of ``model`` from all ``texts`` (toxic, pieces); outputs are rounded to thousandths."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("output double, language int")
+    def read(pieces: pd.Series) -> pd.DataFrame:
+        found = [shared.value.read([np.asarray(p, np.int32).reshape(-1, 1 + len(BEGINNINGS))]) for p in pieces]
+        return pd.DataFrame(found, columns=["output", "language"])
+
+    found = (texts.select("toxic", read("pieces").alias("r"))
+             .groupBy("toxic", "r.language", F.round("r.output", 3).alias("output")).agg(F.count(F.lit(1)).alias("texts"))
+             .toArrow().to_pandas())
+    outputs, toxic, counts = (found[c].to_numpy(float) for c in ("output", "toxic", "texts"))
+    model.thresholds[:] = best_threshold(outputs, toxic, counts)
+    for language in range(1, len(model.thresholds)):
+        own = found["language"].to_numpy() == language
+        if min((toxic * counts)[own].sum(), ((1 - toxic) * counts)[own].sum()) >= LEAST_HELD_BACK:
+            model.thresholds[language] = best_threshold(outputs[own], toxic[own], counts[own])
+
+
 def held_out(doc_id: Column) -> Column:
     """True for a fifth of the documents, whose labels are never learned from; false for a null id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """(toxic, text) of at most ``rows`` labelled documents of each class, chosen by a hash of the id."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, text, part) of every labelled document that is not held out; the last part is to be kept back.
+
+    Labels grow with the documents, so they are not broadcast.
+    """
     known = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    first = [known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for toxic in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(first[0].unionByName(first[1])), "doc_id").select("doc_id", "toxic", "text")
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(4 * PARTS))
+    part = F.when(turn < 3 * PARTS, turn % PARTS).otherwise(PARTS).cast("int")
+    texts = docs.select("doc_id", "text").filter(~held_out(F.col("doc_id")))
+    return texts.join(known.hint("shuffle_hash"), "doc_id").select("toxic", "text", part.alias("part"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel | float:
-    """A calibrated model, or the share of toxic labels if the sample lacks one of the classes."""
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel | float:
+    """A calibrated model of all labelled texts, or the share of toxic labels if they lack one of the classes."""
     @F.pandas_udf("array<int>")
     def buckets(texts: pd.Series) -> pd.Series:
         hasher = PieceHasher()
         return pd.Series([np.concatenate([np.zeros(0, np.int32), *(p.ravel() for p in hasher.parts(t))]) for t in texts])
 
-    sample = (training_sample(docs, labels, sample_rows).select("doc_id", "toxic", buckets("text").alias("pieces"))
-              .toArrow().to_pandas().sort_values("doc_id", ignore_index=True))
-    toxic = sample["toxic"].to_numpy(float)
-    texts = [np.asarray(p, np.int32).reshape(-1, 1 + len(BEGINNINGS)) for p in sample["pieces"]]
-    filled = np.array([len(t) > 0 for t in texts], bool)
-    toxic, texts = toxic[filled], [t for t in texts if len(t)]
-    if len(set(toxic)) < 2:
-        return float(toxic.mean()) if len(toxic) else 0.0
-    kept_back = np.zeros(len(toxic), bool)
-    for value in (0, 1):  # every fourth text of each class
-        kept_back[np.flatnonzero(toxic == value)[3::4]] = True
-    model = train([t for t, back in zip(texts, kept_back) if not back], toxic[~kept_back])
-    if len(set(toxic[kept_back])) < 2:
-        kept_back[:] = True
-    outputs, languages = zip(*(model.read([t]) for t, back in zip(texts, kept_back) if back))
-    outputs, languages, toxic = np.array(outputs), np.array(languages), toxic[kept_back]
-    model.thresholds[:] = best_threshold(outputs, toxic)
-    for language in range(1, len(model.thresholds)):
-        own = languages == language
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= LEAST_HELD_BACK:
-            model.thresholds[language] = best_threshold(outputs[own], toxic[own])
+    texts = written(labelled_texts(docs, labels).select("part", "toxic", buckets("text").alias("pieces")), "toxicity")
+    texts = texts.filter(F.size("pieces") > 0)
+    counts = np.zeros((2, 2))  # of texts to learn from and of those kept back, by class
+    for kept_back, toxic, count in texts.groupBy(F.col("part") == PARTS, "toxic").count().collect():
+        counts[int(kept_back), toxic] = count
+    if not counts.sum(0).all():
+        return float(counts[:, 1].sum() / max(counts.sum(), 1))
+    learned, kept_back = texts.filter(F.col("part") < PARTS), texts.filter(F.col("part") == PARTS)
+    if not counts.all():  # too few to keep any back
+        learned, kept_back, counts[0] = texts, texts, counts.sum(0)
+    model = train(learned, counts[0])
+    calibrate(model, kept_back)
     return model
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, held_out, score (0 to 1), predicted (0 or 1).
 
     ``labels`` (doc_id, toxic) says which documents are toxic; of repeated labels of one
@@ -294,7 +377,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     * Without labels of both classes, every score is the share of toxic ones, 0 if there are none.
     * Rows repeated with the same doc_id each get their own result; an empty table gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, sample_rows))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

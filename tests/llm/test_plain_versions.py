@@ -26,7 +26,7 @@ from hirelake.llm.near_dedup import near_duplicates
 from hirelake.llm.personal_data import luhn, personal_data_report
 from hirelake.llm.secrets import secrets_report
 from hirelake.llm.token_counts import estimated_scores, token_counts
-from hirelake.llm.toxicity import best_threshold, held_out, toxicity
+from hirelake.llm.toxicity import best_threshold, held_out, labelled_texts, toxicity
 from hirelake.llm.vectors import finite, fixed_point
 from hirelake.llm.whitening import whiten
 
@@ -330,6 +330,19 @@ def test_toxicity_is_learned_from_labelled_texts(spark):
     assert {x.score for x in toxicity(docs, labels.filter("toxic = 0")).collect()} == {0.0}
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    found = labelled_texts(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))).collect()
+    expected = {(r.text, r.doc_id % 2) for r in docs.filter(~held_out(F.col("doc_id"))).collect()}
+    assert len(found) == len(expected) > 6000 and {(r.text, r.toxic) for r in found} == expected
+
+
+def test_thresholds_count_every_text_of_an_output():
+    few, many = np.array([1, 1, 1, 1]), np.array([1, 9, 1, 1])
+    outputs, toxic = np.array([1.0, 2.0, 3.0, 5.0]), np.array([0, 1, 0, 1])
+    assert best_threshold(outputs, toxic, few) == 4.0 and best_threshold(outputs, toxic, many) == 1.5
+
+
 def test_thresholds_lie_in_the_middle_of_the_gap():
     assert best_threshold(np.array([1.0, 2.0, 6.0, 7.0]), np.array([0.0, 0.0, 1.0, 1.0])) == 4.0
 
